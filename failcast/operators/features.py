@@ -29,18 +29,22 @@ def histogram_total(bins: list[str]) -> Column:
     return expr
 
 
-def histogram_centroid(bins: list[str]) -> Column:
+def histogram_centroid(bins: list[str], total: Column | None = None) -> Column:
     """Position-weighted mean bin index; NULL when the total mass is 0."""
     weighted = F.lit(0.0)
     for i, b in enumerate(bins):
         if i:
             weighted = weighted + F.lit(float(i)) * F.coalesce(F.col(b), F.lit(0.0))
-    return F.try_divide(weighted, histogram_total(bins))
+    return F.try_divide(weighted, histogram_total(bins) if total is None else total)
 
 
-def histogram_entropy(bins: list[str]) -> Column:
-    """Shannon entropy (natural log) of the bin shares; NULL when the total is 0."""
-    total = histogram_total(bins)
+def histogram_entropy(bins: list[str], total: Column | None = None) -> Column:
+    """Shannon entropy (natural log) of the bin shares; NULL when the total is 0.
+
+    Pass ``total`` as a column reference to a precomputed mass so the sum is
+    not repeated inside every term.
+    """
+    total = histogram_total(bins) if total is None else total
     acc = F.lit(0.0)
     for b in bins:
         q = F.try_divide(F.col(b), total)
@@ -50,20 +54,21 @@ def histogram_entropy(bins: list[str]) -> Column:
 
 def with_histogram_columns(readouts: DataFrame, layout: SensorLayout, entropy: bool = False) -> DataFrame:
     """Add ``<family>_total`` and ``<family>_centroid`` (and optionally ``_entropy``) per row."""
+    with_total = readouts.select("*", *[histogram_total(b).alias(f"{f}_total") for f, b in layout.families.items()])
     extra = []
     for fam, bins in layout.families.items():
-        extra.append(histogram_total(bins).alias(f"{fam}_total"))
-        extra.append(histogram_centroid(bins).alias(f"{fam}_centroid"))
+        extra.append(histogram_centroid(bins, F.col(f"{fam}_total")).alias(f"{fam}_centroid"))
         if entropy:
-            extra.append(histogram_entropy(bins).alias(f"{fam}_entropy"))
-    return readouts.select("*", *extra)
+            extra.append(histogram_entropy(bins, F.col(f"{fam}_total")).alias(f"{fam}_entropy"))
+    return with_total.select("*", *extra)
 
 
 def histogram_mass_centroid(readouts: DataFrame, layout: SensorLayout | None = None) -> DataFrame:
     """One row per readout row and family: total mass and centroid."""
     layout = (layout or SensorLayout()).restricted_to(readouts.columns)
-    entries = [(fam, [histogram_total(b), histogram_centroid(b)]) for fam, b in layout.families.items()]
-    return melt(readouts, [layout.key, layout.time], "family", entries, ["total", "centroid"])
+    derived = with_histogram_columns(readouts, layout)
+    entries = [(fam, [F.col(f"{fam}_total"), F.col(f"{fam}_centroid")]) for fam in layout.families]
+    return melt(derived, [layout.key, layout.time], "family", entries, ["total", "centroid"])
 
 
 # ---------------------------------------------------------------- per vehicle
@@ -211,14 +216,12 @@ def histogram_derived_statistics(readouts: DataFrame, layout: SensorLayout | Non
 def histogram_entropy_statistics(readouts: DataFrame, layout: SensorLayout | None = None) -> DataFrame:
     """One row per (vehicle, family): mean, sample std, min, max of per-row entropy."""
     layout = (layout or SensorLayout()).restricted_to(readouts.columns)
-    ent = readouts.select(layout.key, *[histogram_entropy(b).alias(f) for f, b in layout.families.items()])
-    aggs = []
-    for fam in layout.families:
-        m = stat_aggregates(fam)
-        aggs += [m[k].alias(f"{fam}__{k}") for k in STAT_MEASURES]
-    wide = ent.groupBy(layout.key).agg(*aggs)
-    entries = [(f, [F.col(f"{f}__{k}") for k in STAT_MEASURES]) for f in layout.families]
-    return melt(wide, [layout.key], "family", entries, STAT_MEASURES)
+    derived = with_histogram_columns(readouts, layout, entropy=True)
+    long = derived.select(layout.key, F.inline(F.array(
+        *[F.struct(F.lit(f).alias("family"), F.col(f"{f}_entropy").alias("v")) for f in layout.families])))
+    v = F.col("v")
+    return long.groupBy(layout.key, "family").agg(F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+                                                  F.min(v).alias("min"), F.max(v).alias("max"))
 
 
 def study_length(readouts: DataFrame, tte: DataFrame | None, key: str = "vehicle_id",
