@@ -39,18 +39,21 @@ def erfc(x: Column) -> Column:
     """Complementary error function, relative error about 3e-14.
 
     A Maclaurin series of erf for |x| < 1.5 and a fixed-depth continued
-    fraction of erfc beyond; negative x uses erfc(-x) = 2 - erfc(x).
+    fraction of erfc beyond; negative x uses erfc(-x) = 2 - erfc(x).  Both
+    loops are ``aggregate`` over a fixed sequence, so the input expression
+    is referenced a constant number of times.
     """
     ax = F.abs(x)
-    term = ax
-    total = ax
-    for n in range(1, 45):
-        term = term * (-(ax * ax)) / F.lit(float(n))
-        total = total + term / F.lit(float(2 * n + 1))
-    erfc_small = F.lit(1.0) - F.lit(2.0 / math.sqrt(math.pi)) * total
-    frac = ax
-    for k in range(100, 0, -1):
-        frac = ax + F.try_divide(F.lit(k / 2.0), frac)
+    init = F.struct(ax.alias("term"), ax.alias("total"))
+    series = F.aggregate(
+        F.sequence(F.lit(1), F.lit(44)), init,
+        lambda acc, n: F.struct(
+            (acc["term"] * (-(ax * ax)) / n.cast("double")).alias("term"),
+            (acc["total"] + acc["term"] * (-(ax * ax)) / n.cast("double") / (2 * n + 1).cast("double")).alias("total")),
+        lambda acc: acc["total"])
+    erfc_small = F.lit(1.0) - F.lit(2.0 / math.sqrt(math.pi)) * series
+    frac = F.aggregate(F.sequence(F.lit(100), F.lit(1), F.lit(-1)), ax,
+                       lambda acc, k: ax + F.try_divide(k.cast("double") / 2.0, acc))
     erfc_large = F.try_divide(F.exp(-(ax * ax)) / F.lit(math.sqrt(math.pi)), frac)
     pos = F.when(ax < 1.5, erfc_small).otherwise(erfc_large)
     return F.when(x >= 0, pos).otherwise(F.lit(2.0) - pos)
@@ -62,14 +65,17 @@ def digamma(x: Column) -> Column:
     Shifts x above 6 with the recurrence psi(x) = psi(x + 1) - 1/x, then uses
     the asymptotic series.
     """
-    shift = F.lit(0.0)
-    y = x
-    for _ in range(6):
-        shift = shift + F.when(y < 6, F.try_divide(F.lit(1.0), y)).otherwise(F.lit(0.0))
-        y = F.when(y < 6, y + 1).otherwise(y)
+    shifted = F.aggregate(
+        F.sequence(F.lit(1), F.lit(6)), F.struct(x.cast("double").alias("y"), F.lit(0.0).alias("shift")),
+        lambda acc, _: F.when(acc["y"] < 6, F.struct((acc["y"] + 1).alias("y"),
+                                                     (acc["shift"] + F.try_divide(F.lit(1.0), acc["y"])).alias("shift")))
+        .otherwise(acc))
+    return F.aggregate(F.array(F.lit(0)), shifted, lambda acc, _: acc, lambda acc: _digamma_asymptotic(acc["y"]) - acc["shift"])
+
+
+def _digamma_asymptotic(y: Column) -> Column:
     inv = F.try_divide(F.lit(1.0), y)
     inv2 = inv * inv
-    series = (F.log(y) - F.lit(0.5) * inv
-              - inv2 * (F.lit(1.0 / 12) - inv2 * (F.lit(1.0 / 120) - inv2 * (F.lit(1.0 / 252)
-                                                                        - inv2 * (F.lit(1.0 / 240) - inv2 * F.lit(1.0 / 132))))))
-    return series - shift
+    return (F.log(y) - F.lit(0.5) * inv
+            - inv2 * (F.lit(1.0 / 12) - inv2 * (F.lit(1.0 / 120) - inv2 * (F.lit(1.0 / 252)
+                                                                      - inv2 * (F.lit(1.0 / 240) - inv2 * F.lit(1.0 / 132))))))

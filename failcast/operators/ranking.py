@@ -52,17 +52,19 @@ def positions_within(df: DataFrame, group_cols: list[str], order_cols: list[Colu
     return out.select(*cols)
 
 
-def weighted_ranks(df: DataFrame, group_cols: list[str], value_col: str, weight_col: str) -> DataFrame:
-    """For rows of distinct (group, value) with a weight, add cumulative weights.
-
-    ``cum_before`` is the total weight of strictly smaller values in the group,
-    ``cum_through`` adds the row's own weight, ``group_total`` is the group's
-    weight.  Heavy ties are collapsed by the caller's pre-aggregation, so a
-    value repeated in a third of the rows is one row here.
+def weighted_ranks(df: DataFrame, group_cols: list[str], value_col: str, weight_col: str,
+                   tie_cols: list[str] | None = None) -> DataFrame:
+    """For rows ordered by (value, tie columns) within a group, add cumulative weights.
+
+    ``cum_before`` is the total weight of the rows before this one in that
+    order, ``cum_through`` adds the row's own weight, ``group_total`` is the
+    group's weight.  Callers pre-aggregate to distinct values, so a value
+    repeated in a third of all rows is a single weighted row here.
     """
-    ranged = (df.repartitionByRange(_partitions(df), *[F.col(g) for g in group_cols], F.col(value_col))
+    order = [F.col(value_col)] + [F.col(c) for c in (tie_cols or [])]
+    ranged = (df.repartitionByRange(_partitions(df), *[F.col(g) for g in group_cols], *order)
               .withColumn("__piece", F.spark_partition_id()))
-    local_w = (Window.partitionBy("__piece", *group_cols).orderBy(value_col)
+    local_w = (Window.partitionBy("__piece", *group_cols).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("__local", F.sum(weight_col).over(local_w))
     pieces = local.groupBy(*group_cols, "__piece").agg(F.sum(weight_col).alias("__size"))

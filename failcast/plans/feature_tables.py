@@ -89,6 +89,33 @@ def feature_table(tables: TruckTables, contract: FeatureContract,
     return joined.select(KEY, "split", *[F.col(f"`{c}`") for c in contract.features], "target")
 
 
+def _folder_tag(folder: str) -> str:
+    import hashlib
+    return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
+def stored_features(tables: TruckTables) -> tuple[DataFrame, FeatureContract]:
+    """The feature table and contract of a data set, built once and kept as Parquet.
+
+    The first call builds every split in one pass and writes it under the
+    session's shared work folder; later jobs of the same run read the
+    written table, which also cuts the long feature lineage.
+    """
+    from failcast.session import work_dir
+    path = work_dir(tables.spark, "features", _folder_tag(tables.folder))
+    marker = f"{path}/contract"
+    spark = tables.spark
+    try:
+        contract = FeatureContract.from_json(load_text(spark, marker))
+        return spark.read.parquet(f"{path}/features"), contract
+    except Exception:
+        pass
+    contract = fit_contract(tables)
+    feature_table(tables, contract).write.mode("overwrite").parquet(f"{path}/features")
+    save_text(spark, marker, contract.to_json())
+    return spark.read.parquet(f"{path}/features"), contract
+
+
 def build_split_feature_tables(tables: TruckTables, out_path: str | None = None,
                                contract: FeatureContract | None = None) -> DataFrame:
     """Fit the contract on train, build all splits, optionally write them by split."""
