@@ -34,6 +34,6 @@ def test_job_matches_reference_sql(spark, data_dir, name, dataset):
     for a, b in zip(got, want):
         for x, y in zip(a, b):
             if isinstance(x, float) and isinstance(y, float):
-                assert abs(x - y) <= 1e-9 * max(1.0, abs(x), abs(y))
+                assert x == y or abs(x - y) <= 1e-9 * max(1.0, abs(x), abs(y))
             else:
                 assert x == y
