@@ -9,6 +9,7 @@ contract learned on train).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +40,10 @@ class ErrorRows:
     rows: DataFrame
     features: list[str]
 
-    @property
+    @cached_property
     def long(self) -> DataFrame:
-        return X.long_errors(self.rows, self.features)
+        """(vehicle, error_type, feature, value) rows, kept for the several passes over them."""
+        return X.long_errors(self.rows, self.features).cache()
 
 
 def error_rows(t: TruckTables) -> ErrorRows:
