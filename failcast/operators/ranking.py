@@ -22,6 +22,20 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _pieces(df: DataFrame, group_cols: list[str], order: list[Column]) -> DataFrame:
+    """Range partition on (group, order) and tag each row with its piece, materialised once.
+
+    The range bounds come from a sample of shuffled rows, whose order is not
+    fixed, so two evaluations could cut pieces differently.  A reliable
+    checkpoint (in the session's shared checkpoint folder) pins one cut for
+    every later pass and survives lost executors.
+    """
+    from failcast.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(_partitions(df), *[F.col(g) for g in group_cols], *order)
+    return ranged.withColumn("__piece", F.spark_partition_id()).checkpoint(eager=True)
+
+
 def _piece_offsets(pieces: DataFrame, group_cols: list[str], size_col: str) -> DataFrame:
     """Offset of each (group, piece) = total size of earlier pieces of the group."""
     w = Window.partitionBy(*group_cols).orderBy("__piece").rowsBetween(Window.unboundedPreceding, -1)
@@ -39,8 +53,7 @@ def positions_within(df: DataFrame, group_cols: list[str], order_cols: list[Colu
     for the positions to be repeatable.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = (df.repartitionByRange(_partitions(df), *[F.col(g) for g in group_cols], *order)
-              .withColumn("__piece", F.spark_partition_id()))
+    ranged = _pieces(df, group_cols, order)
     local_w = Window.partitionBy("__piece", *group_cols).orderBy(*order)
     local = ranged.withColumn("__local", F.row_number().over(local_w) - 1)
     pieces = local.groupBy(*group_cols, "__piece").agg(F.count(F.lit(1)).alias("__size"))
@@ -62,8 +75,7 @@ def weighted_ranks(df: DataFrame, group_cols: list[str], value_col: str, weight_
     repeated in a third of all rows is a single weighted row here.
     """
     order = [F.col(value_col)] + [F.col(c) for c in (tie_cols or [])]
-    ranged = (df.repartitionByRange(_partitions(df), *[F.col(g) for g in group_cols], *order)
-              .withColumn("__piece", F.spark_partition_id()))
+    ranged = _pieces(df, group_cols, order)
     local_w = (Window.partitionBy("__piece", *group_cols).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("__local", F.sum(weight_col).over(local_w))

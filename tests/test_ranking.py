@@ -36,3 +36,15 @@ def test_positions_are_dense_and_ordered(spark):
         mine = sorted((r["pos"], r["v"], r["k"]) for r in out if r["g"] == g)
         assert [p for p, _, _ in mine] == list(range(200 + g))
         assert [(v, k) for _, v, k in mine] == sorted((v, k) for gg, v, k in rows if gg == g)
+
+
+def test_ranks_after_a_shuffle_keep_every_row(spark):
+    # the input arrives from an aggregation, so its row order inside partitions is not fixed
+    base = spark.range(0, 20000).select((F.col("id") % 7).alias("g"), ((F.col("id") * 7919) % 5003).cast("double").alias("v"))
+    agg = base.groupBy("g", "v").agg(F.count(F.lit(1)).alias("n")).repartition(16)
+    out = positions_within(agg, ["g"], ["v"], "pos", "total").collect()
+    expected = agg.count()
+    assert len(out) == expected
+    for g in range(7):
+        mine = sorted(r["pos"] for r in out if r["g"] == g)
+        assert mine == list(range(len(mine)))
