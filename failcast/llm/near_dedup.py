@@ -10,11 +10,15 @@ a pair must share.
 No bucket of equal keys is expanded into all its pairs.  First every member is compared with
 the bucket's lowest one; full shingle sets decide.  What is linked by then is one
 component, and only pairs between components remain to be compared.
+
+Beside the signature stands an odd sketch: one bit for each residue of the shingle hashes,
+set if an odd number of shingles has it.  Two sets differ in at least as many shingles as
+their sketches differ in bits, which rules out most pairs that are alike, but not enough.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 from math import comb
 
@@ -38,7 +42,8 @@ class Signature:
     """The signature's layout for a similarity, given in percent."""
 
     def __init__(self, percent: int, places: int = 48, missed: float = 1e-6):
-        self.places, error = places, 1 - percent / 100
+        self.percent, self.places, error = percent, places, 1 - percent / 100
+        self.row = np.dtype([("places", "<u2", places), ("odd", "<u8", 16), ("size", "<i8")])
         chance = [comb(places, k) * error**k * (1 - error) ** (places - k) for k in range(places + 1)]
         self.distance = next(d for d in range(places + 1) if sum(chance[d + 1 :]) < missed)
         chunks = np.array_split(np.arange(places), self.distance // 2 + 1)
@@ -50,15 +55,32 @@ class Signature:
                 self.masks = np.append(self.masks, mask, axis=0)
         self.factors = mix(np.arange(1, places + 1, dtype=np.uint64)) | np.uint64(1)
 
-    def of(self, shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:
-        """A row for each run of shingles that starts at `begin`; none may be empty."""
-        return np.stack([np.minimum.reduceat(shingles * f, begin) for f in self.factors], axis=1).astype(np.uint16)
+    def of(self, sets: list[np.ndarray]) -> np.ndarray:
+        """A row for each set of shingle hashes; none may be empty."""
+        out = np.zeros(len(sets), self.row)
+        out["size"] = [len(x) for x in sets]
+        shingles, begin = np.concatenate(sets), np.cumsum(out["size"]) - out["size"]
+        for place, factor in enumerate(self.factors):
+            out["places"][:, place] = np.minimum.reduceat(shingles * factor, begin).astype(np.uint16)
+        for row, own in zip(out, sets, strict=True):
+            odd = np.bincount((own >> np.uint64(54)).astype(np.int64), minlength=1024) & 1
+            row["odd"] = np.packbits(odd.astype(np.uint8)).view(np.uint64)
+        return out
+
+    def read(self, column: Iterable[bytes]) -> np.ndarray:
+        return np.frombuffer(b"".join(column), self.row)
 
     def keys(self, signatures: np.ndarray) -> np.ndarray:
         """A row of bucket keys for each signature."""
-        spread = mix(signatures.astype(np.uint64) + self.factors)
+        spread = mix(signatures["places"].astype(np.uint64) + self.factors)
         return mix(spread @ (self.masks * self.factors).T + np.arange(len(self.masks), dtype=np.uint64)).view(np.int64)
 
+    def near(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """Whether the signatures are within the distance and the odd sketches allow the similarity."""
+        apart = np.bitwise_count(one["odd"] ^ two["odd"]).sum(axis=1, dtype=np.int64)
+        return (((one["places"] != two["places"]).sum(axis=1) <= self.distance)
+                & (apart * (100 + self.percent) <= (100 - self.percent) * (one["size"] + two["size"])))
+
 
 def shingle_sets(column: pa.Array, size: int, wanted: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
     """(row, sorted distinct shingle hashes) of each text, or of the wanted rows."""
@@ -110,8 +132,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
             full = np.flatnonzero(counts)
             for part in np.array_split(full, int(counts.sum()) // 200_000 + 1):
                 if len(part):
-                    begin = np.cumsum(counts[part]) - counts[part]
-                    for i, s in zip(part, layout.of(np.concatenate([found[i] for i in part]), begin), strict=True):
+                    for i, s in zip(part, layout.of([found[i] for i in part]), strict=True):
                         signs[i] = s.tobytes()
             content = [xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in found]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(content, pa.binary()), pa.array(signs, pa.binary())],
@@ -123,8 +144,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
 
     def keyed(batches: Iterator[pa.RecordBatch], shared=None) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            signatures = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, layout.places)
-            keys = layout.keys(signatures)
+            keys = layout.keys(layout.read(batch.column(1).to_pylist()))
             row, at = np.nonzero(np.ones_like(keys, bool) if shared is None else shared.test(keys.ravel()).reshape(keys.shape))
             yield pa.RecordBatch.from_arrays([pa.array(keys[row, at]), batch.column(0).take(pa.array(row))], names=["key", "id"])
 
@@ -147,8 +167,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, layout.places) for c in ("sign_a", "sign_b"))
-            yield batch.select(["a", "b"]).filter(pa.array((one != two).sum(axis=1) <= layout.distance))
+            near = layout.near(*(layout.read(batch.column(c).to_pylist()) for c in ("sign_a", "sign_b")))
+            yield batch.select(["a", "b"]).filter(pa.array(near))
 
     stars = members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     stars = (stars.join(signatures.toDF("a", "sign_a"), "a").join(signatures.toDF("b", "sign_b"), "b").select("a", "b", "sign_a", "sign_b")
@@ -169,7 +189,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
     def between(rows: pd.DataFrame) -> pd.DataFrame:
         """Pairs of different components within the distance, from the first bucket that they share."""
         rows = rows.sort_values(["key", "low", "high", "id"])
-        signs = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, layout.places)
+        signs = layout.read(rows["signature"])
         keys = layout.keys(signs)
         key, ids, component, hub, block, low, high = (rows[c].to_numpy() for c in ("key", "id", "component", "hub", "block", "low", "high"))
         ends = np.flatnonzero(np.append((key[1:] != key[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1]), True)) + 1
@@ -180,7 +200,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
                 if ids[i] != hub[i]:
                     ok = (component[i + 1 : end] != component[i]) & ((block[i + 1 : end] != block[i]) | (low[i] == high[i]))
                     at = i + 1 + np.flatnonzero(ok)
-                    at = at[(signs[at] != signs[i]).sum(axis=1) <= layout.distance]
+                    at = at[layout.near(signs[at], signs[i : i + 1])]
                     at = at[~(earlier[at - start] == earlier[i - start]).any(axis=1)]
                     pairs.append(np.stack([np.full(len(at), ids[i]), ids[at]]))
             start = end
