@@ -105,17 +105,6 @@ def stat_aggregates(c: str) -> dict[str, Column]:
     return {"mean": F.avg(v), "std": F.stddev_samp(v), "min": F.min(v), "max": F.max(v)}
 
 
-def parallel_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Large inputs already arrive in many splits and pass through untouched; a
-    small file with a single row group is dealt round-robin (balanced, no key
-    skew) so the per-row work below is not left to one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def counter_feature_block(readouts: DataFrame, layout: SensorLayout, study_length: bool = True) -> DataFrame:
     """Per vehicle: the seven counter measures of every counter (and the study length)."""
     aggs: list[Column] = [F.min("split").alias("split")]
@@ -152,7 +141,6 @@ def sensor_features(readouts: DataFrame, layout: SensorLayout | None = None,
                     study_length: bool = True) -> DataFrame:
     """One row per vehicle: split and every numeric feature, from cleaned readouts."""
     layout = (layout or SensorLayout()).restricted_to(readouts.columns)
-    readouts = parallel_scan(readouts)
     counters = counter_feature_block(readouts, layout, study_length)
     dist = distribution_feature_block(readouts, layout)
     names = [f"{c}_{m}" for c in layout.counters for m in COUNTER_MEASURES]

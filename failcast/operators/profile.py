@@ -61,8 +61,7 @@ def long_values(df: DataFrame, columns: list[str], clean: bool = True) -> DataFr
 
 def numeric_summary(df: DataFrame, columns: list[str], exact: bool = True) -> DataFrame:
     """count, mean, sample std, min, p25, p50, p75, max per column (NaN/inf missing)."""
-    from failcast.operators.features import parallel_scan
-    long = long_values(parallel_scan(df), columns)
+    long = long_values(df, columns)
     stats = long.groupBy("column_name").agg(
         F.count("value").cast("long").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))

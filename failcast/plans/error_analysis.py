@@ -97,11 +97,12 @@ def standardization_stats(t: TruckTables) -> DataFrame:
 
 
 def standardized_rows(e: ErrorRows, only: str | None = None) -> DataFrame:
-    """Imputed and standardised rows (statistics over the given cohort)."""
-    base = ErrorRows(e.rows.filter(F.col("error_type") == only), e.features) if only else e
-    imp = imputed_rows(base)
-    stats = X.scaling_stats(X.long_errors(imp, base.features))
-    return X.standardize(imp, stats, base.features)
+    """Rows imputed with the medians of all error rows, then standardised over the given cohort."""
+    imp = imputed_rows(e)
+    if only:
+        imp = imp.filter(F.col("error_type") == only)
+    stats = X.scaling_stats(X.long_errors(imp, e.features))
+    return X.standardize(imp, stats, e.features)
 
 
 def pca_error_projection(t: TruckTables) -> DataFrame:
@@ -144,7 +145,7 @@ def error_neighbour_mix(t: TruckTables, k: int = K_NEIGHBOURS) -> DataFrame:
 def _fp_vectors(t: TruckTables) -> tuple[ErrorRows, DataFrame]:
     e = error_rows(t)
     fp = ErrorRows(e.rows.filter(F.col("error_type") == "FP"), e.features)
-    return fp, _vectors(fp, imputed_rows(fp)).cache()
+    return fp, _vectors(fp, imputed_rows(e).filter(F.col("error_type") == "FP"))
 
 
 def kmeans_elbow(t: TruckTables) -> DataFrame:

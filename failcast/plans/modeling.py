@@ -154,10 +154,9 @@ def model_bundle_roundtrip(t: TruckTables) -> DataFrame:
                                                                        "score_after")
 
 
-def score_fleet_batch(t: TruckTables, out_path: str | None = None) -> DataFrame:
-    """Failure probability and alert decision for every vehicle's feature row, written by split."""
-    path = model_path(t, "tuned")
-    bundle = load_bundle(t.spark, path) if bundle_exists(t.spark, path) else baseline_bundle(t)
+def score_fleet_batch(t: TruckTables, out_path: str | None = None, model: str = "baseline") -> DataFrame:
+    """Failure probability and alert decision of the baseline or tuned model for every vehicle, written by split."""
+    bundle = {"baseline": baseline_bundle, "tuned": tuned_bundle}[model](t)
     table, _ = labelled_features(t)
     scored = bundle.score(table, ["split", "vehicle_id"])
     out = scored.select("split", "vehicle_id", "failure_probability",

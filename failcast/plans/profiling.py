@@ -10,7 +10,7 @@ from failcast.operators.features import (bin_statistics as _bins, counter_rate a
                                          counter_trend_features as _trend,
                                          histogram_derived_statistics as _derived,
                                          histogram_entropy_statistics as _entropy,
-                                         histogram_mass_centroid as _mass, parallel_scan,
+                                         histogram_mass_centroid as _mass,
                                          study_length as _study)
 from failcast.operators.labels import fit_spec_vocabulary, resolve_targets, spec_one_hot_long
 from failcast.operators.metrics import equal_width_histogram as _equal_width
@@ -32,11 +32,11 @@ def value_columns(t: TruckTables) -> list[str]:
 
 
 def counter_trend_features(t: TruckTables) -> DataFrame:
-    return _trend(parallel_scan(t.readouts))
+    return _trend(t.readouts)
 
 
 def bin_statistics(t: TruckTables) -> DataFrame:
-    return _bins(parallel_scan(t.readouts))
+    return _bins(t.readouts)
 
 
 def histogram_mass_centroid(t: TruckTables) -> DataFrame:
@@ -44,15 +44,15 @@ def histogram_mass_centroid(t: TruckTables) -> DataFrame:
 
 
 def histogram_derived_statistics(t: TruckTables) -> DataFrame:
-    return _derived(parallel_scan(t.readouts))
+    return _derived(t.readouts)
 
 
 def histogram_entropy(t: TruckTables) -> DataFrame:
-    return _entropy(parallel_scan(t.readouts))
+    return _entropy(t.readouts)
 
 
 def counter_rate(t: TruckTables) -> DataFrame:
-    return _rate(parallel_scan(t.readouts))
+    return _rate(t.readouts)
 
 
 def study_length(t: TruckTables) -> DataFrame:
@@ -73,7 +73,7 @@ def spec_one_hot_encoding(t: TruckTables, out_path: str | None = None) -> DataFr
 
 
 def _counter_long(t: TruckTables) -> DataFrame:
-    r = parallel_scan(t.readouts)
+    r = t.readouts
     cols = [c for c in COUNTERS if c in r.columns]
     return r.select("vehicle_id", F.inline(F.array(*[F.struct(F.lit(c).alias("counter"), F.col(c).alias("v"))
                                                      for c in cols])))
@@ -99,7 +99,7 @@ def sensor_quantiles_approx(t: TruckTables) -> DataFrame:
 
 
 def nonfinite_cleaning_counts(t: TruckTables) -> DataFrame:
-    r = parallel_scan(t.readouts_raw)
+    r = t.readouts_raw
     return P.nonfinite_counts(r, value_columns(t)).select("column", "rows", "nulls", "nans", "infinities", "missing")
 
 
@@ -112,7 +112,7 @@ def numeric_summary_approx(t: TruckTables) -> DataFrame:
 
 
 def missingness_ranking(t: TruckTables, top: int = 20) -> DataFrame:
-    return P.missingness_ranking(parallel_scan(t.readouts_raw), top)
+    return P.missingness_ranking(t.readouts_raw, top)
 
 
 def _tables(t: TruckTables) -> dict[str, DataFrame]:
