@@ -111,11 +111,11 @@ def table_overview(name: str, df: DataFrame) -> DataFrame:
 def column_profile(name: str, df: DataFrame) -> DataFrame:
     """Per column: SQL type, rows, non-NULL, missing (NULL + NaN), missing share, distinct values.
 
-    Numeric columns are counted as doubles and text columns as strings on a
+    Floating-point columns are counted as doubles, all others by their exact text, on a
     long (column, value) view: one aggregation collapses repeated values,
     a second counts them per column.  NaN counts as one distinct value.
     """
-    numeric = [c for c in df.columns if isinstance(df.schema[c].dataType, T.NumericType)]
+    numeric = [c for c in df.columns if _is_float(df, c)]
     text = [c for c in df.columns if c not in numeric]
     entries = ([F.struct(F.lit(c).alias("column_name"), _q(c).cast("double").alias("d"),
                          F.lit(None).cast("string").alias("s")) for c in numeric]

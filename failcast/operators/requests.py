@@ -1,11 +1,10 @@
 """Scoring requests: JSON bodies in, per-row failure probabilities out.
 
-A body is ``{"data": [{feature: value, ...}, ...]}``.  Values are read as
-text (so ``true``/``false``, numbers and the non-standard ``NaN`` literal
-all survive one parse) and cast afterwards; keys outside the feature
-contract and key order do not matter.  Validation runs on the exploded
-(request, position, feature, value) entries with per-request aggregates,
-so one bad request never affects another.
+A body is ``{"data": [{feature: value, ...}, ...]}``.  It is read into variants,
+which keep each value's JSON type, so the text "12" is told from the number 12 and
+the literal ``NaN`` survives.  Keys outside the feature contract and key order do
+not matter.  Every check works within the request's own row: nothing is
+shuffled, and one bad request never affects another.
 """
 
 from __future__ import annotations
@@ -13,12 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DATA_SCHEMA = "data array<map<string,string>>, _corrupt_record string"
-PROBE_SCHEMA = "data string, _corrupt_record string"
-JSON_OPTIONS = {"allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "_corrupt_record",
-                "mode": "PERMISSIVE"}
-NAN_TEXT = '"NaN"'
-
 ERRORS = {
     "bad_json": "request body is not a JSON object",
     "no_data": "request has no 'data' array",
@@ -27,44 +20,38 @@ ERRORS = {
 }
 
 
-def feature_value(v: Column) -> Column:
-    """Text value to double: true/false as 1/0, NaN and null as NULL."""
-    return (F.when(v == "true", F.lit(1.0)).when(v == "false", F.lit(0.0))
-            .when(v == NAN_TEXT, F.lit(None).cast("double")).otherwise(v.try_cast("double")))
-
-
-def _valid(v: Column) -> Column:
-    return v.isNull() | (v == NAN_TEXT) | v.isin("true", "false") | v.try_cast("double").isNotNull()
+def _cell(v: Column) -> Column:
+    """(value, bad) of a variant: true and false are 1 and 0, null and NaN a NULL value; text, lists, objects and infinity are bad."""
+    number = F.try_variant_get(v, "$", "double")
+    bad = F.schema_of_variant(v).rlike("^(STRING|ARRAY|OBJECT)") | F.coalesce(F.abs(number) == float("inf"), F.lit(False))
+    return F.struct(F.when(~bad & ~F.isnan(number), number).alias("value"), bad.alias("bad"))
 
 
 def parse_requests(requests: DataFrame, features: list[str]) -> DataFrame:
-    """Per request: status, parsed rows, missing cells and the parsed data array."""
-    parsed = requests.select("request_id", F.from_json("body", DATA_SCHEMA, JSON_OPTIONS).alias("j"),
-                             F.from_json("body", PROBE_SCHEMA, JSON_OPTIONS).alias("probe"))
-    is_object = F.col("probe._corrupt_record").isNull() & F.col("probe").isNotNull()
-    has_data = is_object & F.col("j._corrupt_record").isNull() & F.col("j.data").isNotNull()
-    base = parsed.select("request_id", is_object.alias("is_object"), has_data.alias("has_data"),
-                         F.when(has_data, F.col("j.data")).alias("data"))
-    entries = base.filter("has_data").select("request_id", F.explode("data").alias("m")) \
-        .select("request_id", F.explode("m").alias("key", "value")) \
-        .filter(F.col("key").isin(features))
-    n = len(features)
-    checks = entries.groupBy("request_id").agg(
-        F.count_distinct("key").alias("present"),
-        F.count_if(~_valid(F.col("value"))).alias("bad"),
-        F.count_if(feature_value(F.col("value")).isNotNull()).alias("valid_cells"),
-        F.collect_set("key").alias("seen"))
-    out = base.join(checks, "request_id", "left")
-    rows = F.size("data")
-    missing_feature = F.coalesce(F.col("present"), F.lit(0)) < n
-    status = (F.when(~F.col("is_object"), "bad_json").when(~F.col("has_data"), "no_data")
-              .when(missing_feature, "missing_feature").when(F.col("bad") > 0, "bad_value").otherwise("ok"))
-    absent = F.array_except(F.array(*[F.lit(f) for f in features]), F.coalesce(F.col("seen"), F.array().cast("array<string>")))
-    return out.select(
-        "request_id", status.alias("status"),
-        F.when(status == "ok", rows).cast("int").alias("rows"),
-        F.when(status == "ok", rows * n - F.col("valid_cells")).cast("long").alias("missing_cells"),
-        F.when(status == "missing_feature", F.element_at(absent, 1)).alias("first_absent"), "data")
+    """Per request: status, parsed rows, missing cells, a contract feature that is absent and the data as maps of doubles."""
+    # a JSON reader stops at the end of the first value: inside a list that must end with the body's own hash, trailing text shows
+    end = F.xxhash64("body")
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit(","), end.cast("string"), F.lit("]")), "array<variant>")
+    whole = (F.size("listed") == 2) & (F.try_variant_get(F.get("listed", F.lit(1)), "$", "bigint") == end)
+    body = F.get("listed", F.lit(0))
+    read = requests.select("request_id", "body", listed.alias("listed")).select(
+        "request_id", F.coalesce(whole & F.schema_of_variant(body).startswith("OBJECT"), F.lit(False)).alias("is_object"),
+        F.try_variant_get(body, "$.data", "array<map<string,variant>>").alias("items"))
+    cells = F.transform("items", lambda m: F.transform_values(
+        F.map_filter(F.coalesce(m, F.create_map().cast("map<string,variant>")), lambda k, _: k.isin(features)), lambda _, v: _cell(v)))
+    read = read.select("request_id", "is_object", cells.alias("cells"))
+    flat = F.flatten(F.transform("cells", F.map_values))
+    absent = F.array_except(F.array(*[F.lit(f) for f in features]), F.flatten(F.transform("cells", F.map_keys)))
+    read = read.select("request_id", "is_object", "cells", flat.alias("flat"), absent.alias("absent"))
+    status = (F.when(~F.col("is_object"), "bad_json").when(F.col("cells").isNull(), "no_data")
+              .when(F.size("absent") > 0, "missing_feature").when(F.exists("flat", lambda c: c["bad"]), "bad_value").otherwise("ok"))
+    rows, filled = F.size("cells"), F.size(F.filter("flat", lambda c: c["value"].isNotNull()))
+    ok = F.col("status") == "ok"
+    return read.withColumn("status", status).select(
+        "request_id", "status", F.when(ok, rows).cast("int").alias("rows"),
+        F.when(ok, rows.cast("long") * len(features) - filled).alias("missing_cells"),
+        F.when(F.col("status") == "missing_feature", F.get("absent", F.lit(0))).alias("first_absent"),
+        F.when(ok, F.transform("cells", lambda m: F.transform_values(m, lambda _, c: c["value"]))).alias("data"))
 
 
 def error_message(status: Column, first_absent: Column) -> Column:
@@ -80,7 +67,7 @@ def score_requests(requests: DataFrame, bundle, features: list[str]) -> DataFram
     parsed = parse_requests(requests, features)
     ok = parsed.filter(F.col("status") == "ok").select("request_id", F.posexplode("data").alias("position", "m"))
     rows = ok.select("request_id", F.col("position").cast("int").alias("position"),
-                     *[feature_value(F.col("m")[f]).alias(f) for f in features])
+                     *[F.col("m")[f].alias(f) for f in features])
     scored = bundle.score(rows, ["request_id", "position"])
     thr = float(bundle.threshold)
     good = scored.select("request_id", "position", "failure_probability",

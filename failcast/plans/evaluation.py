@@ -6,8 +6,6 @@ set and returns a DataFrame per (model, split) or per vehicle.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -173,7 +171,8 @@ def error_vehicle_timeseries(t: TruckTables) -> DataFrame:
     from failcast.schema import COUNTERS
     ex = first_error_examples(t).select("vehicle_id", "error_type")
     raw = t.readouts_raw.select("vehicle_id", "time_step", *COUNTERS)
-    return raw.join(ex, "vehicle_id", "inner").select("error_type", "vehicle_id", "time_step", *COUNTERS) \
+    # one example per error type, so two rows at most
+    return raw.join(F.broadcast(ex), "vehicle_id", "inner").select("error_type", "vehicle_id", "time_step", *COUNTERS) \
         .orderBy("vehicle_id", "time_step")
 
 
@@ -215,7 +214,3 @@ def stratified_holdout_split(t: TruckTables, frac_tenths: int = 3, seed: int = 4
     lab = t.eval_labels.select("vehicle_id", F.when(F.col("class_label") == 4, 1).otherwise(0).alias("target"))
     base = veh.join(lab, "vehicle_id", "inner")
     return stratified_holdout(base, "target", frac_tenths, seed).select("vehicle_id", "target", "part")
-
-
-def threshold_config_json(best_threshold: float, fn_cost: float = M.FN_COST, fp_cost: float = M.FP_COST) -> str:
-    return json.dumps({"best_threshold": best_threshold, "fn_cost": fn_cost, "fp_cost": fp_cost})

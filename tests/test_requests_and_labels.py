@@ -17,10 +17,25 @@ BODIES = {
     7: 'not json',
     8: '{"data":[{"a":"high","b":1}]}',
     9: '{"data":[{"a":1,"b":2',
+    10: '{"data":[{"a":"12","b":1}]}',
+    11: '{"data":[{"a":"true","b":1}]}',
+    12: '{"data":[{"a":1,"b":"NaN"}]}',
+    13: '{"data":[1,2]}',
+    14: '{"data":[{"a":1,"b":2}]} xyz',
+    15: '[{"data":[{"a":1,"b":2}]}]',
+    16: None,
+    17: '{"data":{"a":1,"b":2}}',
+    18: ' {"data":[{"a":1e3,"b":null,"x":"text"},{"a":[1],"b":2}]}',
+    19: '{"data":[{"a":-1.5e3,"b":null,"x":"text"},7]} ',
+    20: '{"data":[{"a":1,"b":2}]}] xyz',
+    21: '',
 }
 EXPECTED = {1: ("ok", 1, 0), 2: ("ok", 2, 1), 3: ("missing_feature", None, None), 4: ("missing_feature", None, None),
             5: ("ok", 1, 1), 6: ("no_data", None, None), 7: ("bad_json", None, None), 8: ("bad_value", None, None),
-            9: ("bad_json", None, None)}
+            9: ("bad_json", None, None), 10: ("bad_value", None, None), 11: ("bad_value", None, None),
+            12: ("bad_value", None, None), 13: ("missing_feature", None, None), 14: ("bad_json", None, None),
+            15: ("bad_json", None, None), 16: ("bad_json", None, None), 17: ("no_data", None, None),
+            18: ("bad_value", None, None), 19: ("ok", 2, 3), 20: ("bad_json", None, None), 21: ("bad_json", None, None)}
 
 
 def test_request_statuses(spark):
@@ -29,6 +44,13 @@ def test_request_statuses(spark):
     assert got == EXPECTED
 
 
+def test_request_values_and_plan(spark):
+    df = spark.createDataFrame([(1, '{"data":[{"a":true,"b":-2.5},{"b":NaN,"a":12345678901}]}')], "request_id long, body string")
+    parsed = parse_requests(df, FEATURES)
+    assert parsed.first()["data"] == [{"a": 1.0, "b": -2.5}, {"a": 12345678901.0, "b": None}]
+    assert "Exchange" not in parsed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_payload_roundtrip(spark):
     rows = spark.createDataFrame([(1, 1.5, None), (2, 0.1, 3.0)], "vehicle_id long, a double, b double")
     bodies = request_payloads(rows, FEATURES).withColumnRenamed("vehicle_id", "request_id")
