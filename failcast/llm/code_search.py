@@ -4,6 +4,9 @@ A 64-bit code is cut into four segments, each with an index from value to codes.
 query looks up, in every segment, all values within a radius, and verifies the full distance of what
 it finds.  After radius r it has seen every code within a distance of 4 r + 3.  Once its k-th neighbour
 lies within that, it is done; only the others go on to the next radius.
+
+The k-th distance so far bounds the rest of the search: a farther code is dropped where it is
+found, and the next radius is searched only in as many segments as the bound needs.
 """
 
 from __future__ import annotations
@@ -52,7 +55,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     segments = F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS - 1))).alias("segment")
     value = F.expr(f"cast(shiftrightunsigned(code, {WIDTH} * segment) & {(1 << WIDTH) - 1} as int)")
     index = saved(rows.select("*", segments).withColumn("value", value))
-    open_queries = asked.select(F.col("code").alias("query")).distinct()
+    anywhere = SEGMENTS * WIDTH
+    open_queries = asked.select(F.col("code").alias("query"), F.lit(anywhere).alias("bound")).distinct()
     enough = F.least(F.lit(k + 1), F.lit(rows.agg(F.sum(F.size("ids"))).first()[0] or 0))
     best, answers = None, []
     for radius in range(WIDTH + 1):
@@ -60,24 +64,27 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
 
         def around(batches: Iterator[pa.RecordBatch], flips: np.ndarray = flips) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                values = batch.column(2).to_numpy()
+                values = batch.column(3).to_numpy()
                 for start in range(0, len(values), 64):
                     part = batch.slice(start, 64)
-                    yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(np.repeat(np.arange(len(part)), len(flips)))),
-                                                      part.column(1).take(pa.array(np.repeat(np.arange(len(part)), len(flips)))),
-                                                      pa.array((values[start : start + 64, None] ^ flips).ravel())], names=["query", "segment", "value"])
-
-        looked_up = open_queries.select(F.col("query").alias("code"), segments, "query").withColumn("value", value).select("query", "segment", "value")
-        found = (looked_up.mapInArrow(around, "query long, segment int, value int").join(index, ["segment", "value"])
-                 .select("query", "code", "ids", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance")))
-        found = (found if best is None else found.unionByName(best.join(open_queries, "query"))).dropDuplicates(["query", "code"])
+                    again = pa.array(np.repeat(np.arange(len(part)), len(flips)))
+                    yield pa.RecordBatch.from_arrays([*(part.column(i).take(again) for i in range(3)), pa.array((values[start : start + 64, None] ^ flips).ravel())],
+                                                     names=["query", "bound", "segment", "value"])
+
+        looked_up = (open_queries.select("query", "bound", F.col("query").alias("code"), segments).where(F.col("segment") <= F.col("bound") - SEGMENTS * radius)
+                     .select("query", "bound", "segment", value.alias("value")))
+        distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
+        found = (looked_up.mapInArrow(around, "query long, bound int, segment int, value int").join(index, ["segment", "value"])
+                 .where(distance <= F.col("bound")).select("query", "code", "ids", distance.alias("distance")))
+        found = (found if best is None else found.unionByName(best.join(open_queries, "query", "left_semi"))).dropDuplicates(["query", "code"])
         # equally near codes can share a place, so all of the last needed distance are kept
         nearer = F.coalesce(F.sum(F.size("ids")).over(Window.partitionBy("query").orderBy("distance").rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
         best = saved(found.withColumn("nearer", nearer).where(F.col("nearer") < enough).drop("nearer"))
         reached = best.groupBy("query").agg(F.sum(F.size("ids")).alias("n"), F.max("distance").alias("far"))
         done = reached.where((F.col("n") >= enough) & (F.col("far") <= SEGMENTS * radius + SEGMENTS - 1)).select("query")
         answers.append(best.join(done, "query"))
-        open_queries = saved(open_queries.join(done, "query", "left_anti"))
+        bounds = reached.where(F.col("n") >= enough).select("query", F.col("far").alias("bound"))
+        open_queries = saved(open_queries.select("query").join(done, "query", "left_anti").join(bounds, "query", "left").fillna(anywhere, "bound"))
         if not open_queries.count():
             break
     out = answers[0]

@@ -152,6 +152,7 @@ def test_url_rules_and_model(spark):
 def test_nearest_codes_are_exact(spark):
     rng = np.random.default_rng(3)
     codes = [int(x) for x in rng.integers(-(1 << 62), 1 << 62, 150)] + [7] * 30 + [None]
+    codes += [codes[20] ^ (1 << int(a)) ^ (1 << int(b)) ^ (1 << int(c)) for a, b, c in rng.integers(0, 62, (60, 3))]  # many ties
     table = spark.createDataFrame(list(enumerate(codes)), "id long, code long")
     got = code_search.nearest_codes(table, table.where("id % 20 = 0"), k=5).collect()
     for query in range(0, 180, 20):
