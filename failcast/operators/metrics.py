@@ -250,7 +250,10 @@ def equal_width_histogram(df: DataFrame, value: str, n_bins: int, groups: list[s
         F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"))
     lo = rng.select("lo").scalar()
     w = rng.select(((F.col("hi") - F.col("lo")) / n_bins).alias("w")).scalar()
-    b = F.least(F.floor((F.col(value) - lo) / w), F.lit(n_bins - 1)).cast("int")
+    near = F.floor((F.col(value) - lo) / w)
+    # rounding can put a value next to its bin, so the listed edges decide
+    near = near - (F.col(value) < lo + near * w).cast("int") + (F.col(value) >= lo + (near + 1) * w).cast("int")
+    b = F.least(near, F.lit(n_bins - 1)).cast("int")
     counts = df.groupBy(*groups, b.alias("bin")).agg(F.count(F.lit(1)).cast("long").alias("n"))
     present = df.select(*groups).distinct() if groups else df.sparkSession.range(1).select()
     grid = present.select(*groups, lo.alias("lo"), w.alias("w"),

@@ -18,6 +18,7 @@ from failcast.operators.features import sensor_features
 from failcast.operators.labels import (SpecVocabulary, encode_specs, fit_spec_vocabulary,
                                        resolve_targets, unique_by_key)
 from failcast.schema import KEY, STUDY_LENGTH, SensorLayout, numeric_feature_names
+from failcast.session import is_stored, work_dir
 from failcast.sources.tables import TruckTables
 
 
@@ -101,15 +102,11 @@ def stored_features(tables: TruckTables) -> tuple[DataFrame, FeatureContract]:
     session's shared work folder; later jobs of the same run read the
     written table, which also cuts the long feature lineage.
     """
-    from failcast.session import work_dir
     path = work_dir(tables.spark, "features", _folder_tag(tables.folder))
     marker = f"{path}/contract"
     spark = tables.spark
-    try:
-        contract = FeatureContract.from_json(load_text(spark, marker))
-        return spark.read.parquet(f"{path}/features"), contract
-    except Exception:
-        pass
+    if is_stored(spark, marker):
+        return spark.read.parquet(f"{path}/features"), FeatureContract.from_json(load_text(spark, marker))
     contract = fit_contract(tables)
     feature_table(tables, contract).write.mode("overwrite").parquet(f"{path}/features")
     save_text(spark, marker, contract.to_json())

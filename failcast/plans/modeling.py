@@ -24,7 +24,7 @@ from failcast.operators.ranking import exact_quantiles
 from failcast.operators.sampling import stratified_folds, stratified_holdout
 from failcast.plans.evaluation import background_sample, test_errors
 from failcast.plans.feature_tables import _folder_tag, stored_features
-from failcast.session import work_dir
+from failcast.session import is_stored, work_dir
 from failcast.sources.tables import TruckTables
 
 # Baseline settings of the failure classifier (trees, depth, rate, row and feature sampling, seed).
@@ -107,9 +107,7 @@ def train_baseline_classifier(t: TruckTables) -> DataFrame:
     scored = bundle.score(rows, ["vehicle_id", "split", "target"]).select(
         "split", F.col("target").cast("int").alias("y_true"), F.col("failure_probability").alias("y_proba"))
     curve_path = f"{model_path(t, 'baseline')}/boosting_round_curve"
-    try:
-        t.spark.read.parquet(curve_path).limit(1).collect()
-    except Exception:
+    if not is_stored(t.spark, curve_path):
         boosting_round_curve(t).write.mode("overwrite").parquet(curve_path)
     return _split_quality(scored, 0.5)
 

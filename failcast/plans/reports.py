@@ -37,11 +37,13 @@ def error_analysis_report(t: TruckTables) -> DataFrame:
         "kmeans_elbow": A.kmeans_elbow,
         "false_positive_clusters": A.false_positive_clusters,
         "cluster_profiles": A.cluster_profiles,
+        "cluster_contrast": A.cluster_contrast,
         "density_clusters": A.density_clusters,
         "isolation_forest_outliers": A.isolation_forest_outliers,
         "outlier_crosstab": A.outlier_crosstab,
         "cohens_d_fp_fn": A.cohens_d_fp_fn,
         "model_feature_importance": Mo.model_feature_importance,
+        "attribution_summary": Mo.attribution_summary,
         "error_samples_per_group": E.error_samples_per_group,
         "first_error_examples": E.first_error_examples,
     })

@@ -66,3 +66,12 @@ def test_single_class_group_gives_null_auc(spark):
     d = df(spark, [("m", "s", 1, 0, 0.2), ("m", "s", 2, 0, 0.3)])
     assert M.roc_auc(d, G).collect()[0]["roc_auc"] is None
     assert M.average_precision(d, G).collect()[0]["average_precision"] is None
+
+
+def test_histogram_counts_values_within_the_listed_edges(spark):
+    values = [i / 1000 for i in range(3, 998, 7)]
+    table = spark.createDataFrame([(v,) for v in values], "v double")
+    rows = sorted(M.equal_width_histogram(table, "v", 50).collect())
+    assert sum(r["vehicles"] for r in rows) == len(values)
+    for r in rows[:-1]:
+        assert r["vehicles"] == sum(r["lower"] <= v < r["upper"] for v in values)

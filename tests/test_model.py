@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from failcast.operators.model import BoostingSettings, BundleMismatch, fit_classifier, load_bundle, save_bundle
 from failcast.operators.requests import responses, score_requests
+from failcast.session import is_stored
 
 FEATURES = ["load", "age"]
 
@@ -42,3 +43,10 @@ def test_requests_are_answered_row_by_row(spark, bundle):
     answers = {r["request_id"]: json.loads(r["response"]) for r in responses(results).collect()}
     assert [x["failure_imminent"] for x in answers[1]["results"]] == [True, False, True]
     assert set(answers[2]) == {"error"}
+
+
+def test_only_written_paths_count_as_stored(spark, tmp_path):
+    path = str(tmp_path / "table")
+    assert not is_stored(spark, path)
+    spark.range(3).write.parquet(path)
+    assert is_stored(spark, path)
