@@ -88,13 +88,13 @@ def _terms(savings: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(x)), x, savings[:, 0] / 4, np.maximum(savings[:, 0] - 3, 0), savings[:, 2]])
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
-    """Logistic weights by Newton steps; the first column is the constant, which is not shrunk."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, stands_for: np.ndarray, ridge: float = 0.1) -> np.ndarray:
+    """Logistic weights by Newton steps, each row counted stands_for times; the first column is the constant, which is not shrunk."""
     weights, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
     penalty[0] = 1e-3
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + np.diag(penalty), x.T @ (y - p) - penalty * weights)
+        step = np.linalg.solve((x.T * (stands_for * p * (1 - p))) @ x + np.diag(penalty), x.T @ (stands_for * (y - p)) - penalty * weights)
         weights = weights + np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-6:
             break
@@ -106,8 +106,10 @@ def train_toxicity(labelled: DataFrame) -> ToxicityModel:
 
     At most SAMPLE texts of each class are used, in an order that depends on the text alone, and
     none of more than SAMPLE_CHARS characters.  Two thirds make the dictionaries, the rest
-    the calibration.  Without any toxic text every score is near 0.
+    the calibration, where each class weighs as much as it does among all labelled rows, so that
+    a score means the same for any number of them.  Without any toxic text every score is near 0.
     """
+    rows = {r["toxic"]: r["count"] for r in labelled.where(F.col("toxic").isin(0, 1)).groupBy("toxic").count().collect()}
     usable = labelled.where(F.length("text").between(1, SAMPLE_CHARS) & F.col("toxic").isin(0, 1))
     usable = usable.select("text", "toxic", F.xxhash64("text").alias("turn"))
     sample = saved(usable.where("toxic = 1").orderBy("turn").limit(SAMPLE).union(usable.where("toxic = 0").orderBy("turn").limit(SAMPLE)))
@@ -130,7 +132,9 @@ def train_toxicity(labelled: DataFrame) -> ToxicityModel:
     seen = sample.where(part == 0).repartition(16).mapInPandas(measure, "a double, b double, c double, toxic int").toPandas()
     x, y = seen[["a", "b", "c"]].to_numpy(), seen["toxic"].to_numpy(float)
     order = np.lexsort((*x.T, y))
-    model.weights = fit_logistic(_terms(x[order]), y[order])
+    x, y = x[order], y[order]
+    stands_for = np.array([rows[k] for k in y]) / np.where(y == 1, (y == 1).sum(), (y == 0).sum())
+    model.weights = fit_logistic(_terms(x), y, stands_for / (stands_for.mean() if len(y) else 1))
     return model
 
 

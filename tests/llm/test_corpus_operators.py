@@ -175,6 +175,24 @@ def test_scores_of_odd_texts(spark, docs):
     assert toxicity.score_toxicity(docs, toxicity.train_toxicity(labelled)).where("toxicity < 0.5").count() == docs.count()
 
 
+def test_toxicity_verdicts_do_not_depend_on_the_number_of_labels(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE", 1900)
+    rng = random.Random(3)
+
+    def text(toxic):
+        """Made-up words; of the two that toxic texts like, one also stands in 6% of the others, which are 19 times as many."""
+        words = [f"word{rng.randrange(500)}" for _ in range(14)]
+        words[3] = "grumbler" if rng.random() < (0.42 if toxic else 0.06) else words[3]
+        words[9] = "blarghish" if toxic and rng.random() < 0.5 else words[9]
+        return " ".join(words)
+
+    asked = spark.createDataFrame([(w, f"word1 word2 word3 {w} word4 word5") for w in ("word6", "grumbler", "blarghish")], "word string, text string")
+    for n in (2000, 20_000):
+        labelled = spark.createDataFrame([(text(i % 20 == 0), int(i % 20 == 0)) for i in range(n)], "text string, toxic int")
+        scores = {r["word"]: r["toxicity"] for r in toxicity.score_toxicity(asked, toxicity.train_toxicity(labelled)).collect()}
+        assert scores["word6"] < 0.1 and scores["grumbler"] < 0.5 < scores["blarghish"], (n, scores)
+
+
 def test_pipeline_keeps_columns_and_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
