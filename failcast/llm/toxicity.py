@@ -9,8 +9,10 @@ calibration on labelled texts that the dictionaries were not trained on.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+import math
+from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,6 +31,8 @@ SAMPLE_CHARS = 50_000
 WINDOW = 8
 #: Bytes of a word that may tell texts apart.
 STEMS = range(5, 9)
+#: Toxic texts that must hold a stem, how many times as frequent it must be there, and the share of stems chosen by accident.
+LEAST, LIFT, FALSE_SHARE = 3, 5, 0.01
 
 
 def _windows(text: bytes) -> list[bytes]:
@@ -36,26 +40,51 @@ def _windows(text: bytes) -> list[bytes]:
     return [b" %b " % b" ".join(words[i : i + WINDOW]) for i in range(0, len(words), WINDOW)]
 
 
+def _stem_counts(texts: list[bytes]) -> Counter:
+    """In how many texts each word stem stands; those that only copy it with the words around it count once."""
+    counts, known = Counter(), set()
+    for text in sorted(set(texts)):
+        words = [b"", *text.lower().split(), b""]
+        places = {hash(place): place[1] for place in zip(words, words[1:], words[2:])}
+        counts.update({w[:n] for place, w in places.items() if place not in known for n in STEMS})
+        known.update(places)
+    return counts
+
+
+@lru_cache(100_000)
+def chance(hits: int, trials: int, share: float) -> float:
+    """How likely at least so many of the trials are hits, when each is one with the chance share."""
+    if hits <= trials * share:
+        return 1.0
+    ways = math.lgamma(trials + 1) - math.lgamma(hits + 1) - math.lgamma(trials - hits + 1)
+    term = total = math.exp(ways + hits * math.log(share) + (trials - hits) * math.log1p(-share))
+    while hits < trials and term > 1e-12 * total:
+        term *= (trials - hits) / (hits + 1) * share / (1 - share)
+        hits += 1
+        total += term
+    return total
+
+
 def distinctive_words(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
-    """For each word stem at least 20 times as frequent in toxic texts, its most frequent word; the best last.
+    """For each word stem that sets toxic texts apart, its most frequent word; the most frequent stem last.
 
+    Such a stem stands in LEAST toxic texts or more, is at least LIFT times as frequent there as in ordinary
+    texts, and is so by more than chance: of all stems found, about one in a hundred is there by accident.
+    What share of the toxic texts holds it does not matter, so that rare terms and languages count too.
     Stems are the shortest that set the texts apart, so that inflected and compound words count together.
     """
-    counts = [Counter(), Counter()]
-    words: dict[bytes, Counter] = defaultdict(Counter)
-    for texts, count in zip((toxic, ordinary), counts, strict=True):
-        for text in set(texts):
-            own = set(text.lower().split())
-            count.update({w[:n] for w in own for n in STEMS})
-            if texts is toxic:
-                for w in own:
-                    for n in STEMS:
-                        words[w[:n]][w] += 1
-    least = max(2, 0.02 * len(toxic))
-    apart = {s for s, n in counts[0].items() if n >= least and n * len(ordinary) >= 20 * (counts[1][s] + 1) * len(toxic)}
+    if not toxic or not ordinary:
+        return []
+    often, seldom = _stem_counts(toxic), _stem_counts(ordinary)
+    sizes = len(set(toxic)), len(set(ordinary))
+    share = sizes[0] / sum(sizes)
+    by_chance = sorted((chance(n, n + seldom[s], share), s) for s, n in often.items() if n >= LEAST)
+    last = max((i for i, (p, _) in enumerate(by_chance, 1) if p <= FALSE_SHARE * i / len(often)), default=0)
+    apart = {s for _, s in by_chance[:last] if often[s] * sizes[1] >= LIFT * (seldom[s] + 0.5) * sizes[0]}
     apart = {s for s in apart if not any(s[:n] in apart for n in STEMS if n < len(s))}
-    found = [max(words[s], key=lambda w: (words[s][w], w)) for s in sorted(apart, key=lambda s: (counts[0][s], s))]
-    return list(dict.fromkeys(found))[-500:]
+    words = Counter(w for text in set(toxic) for w in set(text.lower().split()) if any(w[:n] in apart for n in STEMS))
+    best = {w[:n]: w for w in sorted(words, key=lambda w: (words[w], w)) for n in STEMS if w[:n] in apart}
+    return list(dict.fromkeys(best[s] for s in sorted(apart, key=lambda s: (often[s], s))))
 
 
 @dataclass

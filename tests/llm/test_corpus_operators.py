@@ -175,6 +175,14 @@ def test_scores_of_odd_texts(spark, docs):
     assert toxicity.score_toxicity(docs, toxicity.train_toxicity(labelled)).where("toxicity < 0.5").count() == docs.count()
 
 
+def test_rare_toxic_words_are_found_and_copied_passages_are_not():
+    """Made-up words; one stands in 1.5% of the toxic texts, as that of a rare language would."""
+    rng = random.Random(4)
+    text = lambda *more: " ".join([f"word{rng.randrange(900)}" for _ in range(20)] + list(more)).encode()
+    toxic = [text("schurkisch", f"word{i}") for i in range(9)] + [text("word1 one copied passage word2") for _ in range(40)] + [text() for _ in range(551)]
+    assert toxicity.distinctive_words(toxic, [text() for _ in range(3000)]) == [b"schurkisch"]
+
+
 def test_toxicity_verdicts_do_not_depend_on_the_number_of_labels(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "SAMPLE", 1900)
     rng = random.Random(3)
