@@ -47,6 +47,17 @@ def test_approx_knn_recall(spark):
     assert recall >= 0.9
 
 
+def test_approx_knn_recall_holds_for_many_rows(spark):
+    pts = np.random.default_rng(9).normal(size=(2000, 8))
+    apart = ((pts[:, None] - pts[None]) ** 2).sum(axis=2)
+    np.fill_diagonal(apart, np.inf)
+    want = np.argsort(apart, axis=1)[:, :15]
+    got = {}
+    for r in knn_approx(vectors(spark, pts), "vehicle_id", 15, 8).collect():
+        got.setdefault(r["vehicle_id"], set()).add(r["neighbour_id"])
+    assert np.mean([len(got[i] & set(want[i])) / 15 for i in range(2000)]) >= 0.9
+
+
 def test_radius_pairs_exact(spark):
     rng = np.random.default_rng(7)
     pts = rng.uniform(0, 3, size=(50, 3))
