@@ -34,7 +34,7 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 #: Pieces that WORDS splits alike on their own and behind others: a blank and then no other space at either end.
 USUAL = re.compile(r" [!-~\xa1-\u0557](?:[!-~\xa1-\u0557\n]*[!-~\xa1-\u0557])?")
 #: Characters of a text split at a time, and pieces and words that a task remembers.
-SLICE, REMEMBERED = 1 << 20, 1_000_000
+SLICE, REMEMBERED = 1 << 20, 500_000
 NEVER = 1 << 40
 
 
@@ -45,6 +45,23 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in prints} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def token_bytes(spec: dict) -> list[bytes]:
+    """What each id stands for."""
+    characters = str.maketrans({c: chr(b) for c, b in byte_characters().items()})
+    ids, added = spec["model"]["vocab"], spec["added_tokens"]
+    tokens = [b""] * (max(*ids.values(), *(t["id"] for t in added), 0) + 1)
+    for token, i in ids.items():
+        tokens[i] = token.translate(characters).encode("latin-1")
+    for token in added:
+        tokens[token["id"]] = token["content"].encode()
+    return tokens
+
+
+def join_tokens(tokens: list[bytes], ids: np.ndarray) -> str:
+    """The text of the ids; bytes that are no UTF-8 become U+FFFD."""
+    return b"".join([tokens[i] for i in ids.tolist()]).decode(errors="replace")
+
+
 class Vocabulary:
     """Encodes and decodes with the byte-level BPE vocabulary of a tokenizers JSON file."""
 
@@ -56,16 +73,11 @@ class Vocabulary:
         if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or spec["normalizer"] or not plain:
             raise ValueError("only byte-level BPE without normalisation or added blanks is supported")
         self.splitter = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=splitter.get("use_regex", True))
-        self.characters = str.maketrans({c: chr(b) for c, b in byte_characters().items()})
         self.added = added
         self.added_pattern = re.compile("(" + "|".join(re.escape(t) for t in sorted(added, key=len, reverse=True)) + ")") if added else None
 
         ids = model["vocab"]
-        self.tokens = [b""] * (max(*ids.values(), *added.values(), 0) + 1)
-        for token, i in ids.items():
-            self.tokens[i] = token.translate(self.characters).encode("latin-1")
-        for token, i in added.items():
-            self.tokens[i] = token.encode()
+        self.tokens = token_bytes(spec)
         self.byte_ids = np.array([ids[c] for c, _ in sorted(byte_characters().items(), key=lambda x: x[1])], np.int64)
 
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
@@ -264,8 +276,7 @@ class Vocabulary:
         return [np.frombuffer(b"".join(parts), "<i4") for parts in out]
 
     def decode(self, ids: np.ndarray) -> str:
-        """The text of the ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join([self.tokens[i] for i in ids.tolist()]).decode(errors="replace")
+        return join_tokens(self.tokens, ids)
 
 
 @lru_cache(1)
@@ -273,6 +284,11 @@ def load(source: str) -> Vocabulary:
     return Vocabulary(source)
 
 
+@lru_cache(1)
+def load_tokens(source: str) -> list[bytes]:
+    return token_bytes(json.loads(source))
+
+
 def _source(vocabulary: str | None) -> str:
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         return file.read()
@@ -299,8 +315,8 @@ def decode_ids(frame: DataFrame, vocabulary: str | None = None) -> DataFrame:
     source = _source(vocabulary)
 
     def decode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        coder, ids = load(source), batch.column("ids")
-        return {"text": pa.array([coder.decode(x.values.to_numpy()) if x.is_valid else "" for x in ids], pa.string())}
+        tokens, ids = load_tokens(source), batch.column("ids")
+        return {"text": pa.array([join_tokens(tokens, x.values.to_numpy()) if x.is_valid else "" for x in ids], pa.string())}
 
     return add_columns(frame, decode, text=T.StringType())
 

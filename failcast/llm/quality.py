@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from failcast.llm.storage import saved
 from failcast.llm.text import LOWER, add_columns, find_words, hash_shingles, hash_words, text_slices
 
-FEATURES, PARTS, STEPS = 256, 16, 500
+FEATURES, FAN_IN, STEPS = 256, 16, 500
 LETTERS = np.isin(np.arange(256), np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8)) | (np.arange(256) >= 128)
 #: Classes of bytes whose share in the text is a statistic: capitals, digits, line ends, sentence marks, other signs.
 CLASSES = [np.isin(np.arange(256), np.frombuffer(x, np.uint8)) for x in (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"\n", b".,;:'\"?-")]
@@ -97,20 +97,45 @@ def isotonic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarr
     return np.array([b[0] / b[2] for b in blocks]), np.array([b[1] / b[2] for b in blocks])
 
 
+def describe_texts(docs: DataFrame) -> DataFrame:
+    """Put `statistics`, a dozen numbers, in the place of `text`; null texts are described like empty ones."""
+
+    def describe(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        return {"statistics": pa.FixedSizeListArray.from_arrays(pa.array(statistics(batch.column("text")).ravel()), N_STATISTICS).cast(pa.list_(pa.float64()))}
+
+    return add_columns(docs, describe, statistics=T.ArrayType(T.DoubleType())).drop("text")
+
+
+def _described(frame: DataFrame) -> DataFrame:
+    return describe_texts(frame) if "text" in frame.columns else frame
+
+
+def _add_up(sums: DataFrame, parts: int) -> Iterator[bytes]:
+    """Sum the matrices of a table of `total` in steps, FAN_IN at a time, until few are left for the driver."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((FEATURES + 1) * (FEATURES + 2))
+        for batch in batches:
+            for part in batch["total"]:
+                total += np.frombuffer(part)
+        yield pd.DataFrame({"total": [total.tobytes()]})
+
+    while parts > FAN_IN:
+        parts = -(-parts // FAN_IN)
+        sums = sums.repartition(parts).mapInPandas(add, "total binary")
+    return (row["total"] for row in sums.toLocalIterator())
+
+
 def train_quality(labelled: DataFrame, width: float = 3.0, ridge: float = 1e-2) -> QualityModel:
-    """Train on rows of text and quality (0 or 1); others are left out.  Every fourth text calibrates.
+    """Train on rows of text, or of its statistics, and quality (0 or 1); others are left out.  Every fourth text calibrates.
 
-    All labelled texts are used.  The driver gets PARTS partial sums and at most STEPS steps of the margin.
+    All labelled texts are used.  The driver gets at most FAN_IN partial sums and at most STEPS steps of the margin.
     Without any usable row every score is 0.5.
     """
     names = [f"x{i}" for i in range(N_STATISTICS)]
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in statistics(batch.column(0)).T), batch.column(1), batch.column(2)], names=[*names, "y", "part"])
-
-    usable = labelled.where(F.col("quality").isin(0, 1)).select("text", F.col("quality").cast("double"), F.pmod(F.xxhash64("text"), F.lit(4)).cast("int"))
-    seen = saved(usable.mapInArrow(describe, ", ".join(f"{n} double" for n in names) + ", y double, part int"))
+    usable = _described(labelled.where(F.col("quality").isin(0, 1)))
+    seen = saved(usable.select(*(F.col("statistics")[i].alias(n) for i, n in enumerate(names)), F.col("quality").cast("double").alias("y"),
+                               F.pmod(F.xxhash64("statistics"), F.lit(4)).cast("int").alias("part")))
     spans = seen.agg(*(F.avg(n) for n in names), *(F.stddev_pop(n) for n in names)).first()
     centre, scale = np.array([x or 0.0 for x in spans], float).reshape(2, -1)
     random = np.random.default_rng(7)
@@ -125,8 +150,8 @@ def train_quality(labelled: DataFrame, width: float = 3.0, ridge: float = 1e-2)
         yield pd.DataFrame({"total": [total.tobytes()]})
 
     total = np.zeros((FEATURES + 1, FEATURES + 2))
-    for row in seen.where("part > 0").repartition(PARTS, *names).mapInPandas(normal_equations, "total binary").toLocalIterator():
-        total += np.frombuffer(row["total"]).reshape(total.shape)
+    for part in _add_up(seen.where("part > 0").mapInPandas(normal_equations, "total binary"), seen.rdd.getNumPartitions()):
+        total += np.frombuffer(part).reshape(total.shape)
     if not total[0, 0]:
         return model
     penalty = np.full(FEATURES + 1, ridge)
@@ -145,14 +170,25 @@ def train_quality(labelled: DataFrame, width: float = 3.0, ridge: float = 1e-2)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add quality, a probability, to docs; null texts are scored like empty ones."""
-    return add_columns(docs, lambda batch: {"quality": pa.array(model.probability(statistics(batch.column("text"))))}, quality=T.DoubleType())
+    """Put quality, a probability, in the place of the text or its statistics; null texts are scored like empty ones.
+
+    A column `quality` that docs has already is replaced.
+    """
+
+    def score(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        found = batch.column("statistics").flatten().to_numpy().reshape(-1, N_STATISTICS)
+        return {"quality": pa.array(model.probability(found))}
+
+    return add_columns(_described(docs), score, quality=T.DoubleType()).drop("statistics")
 
 
 def quality_scores(spark, folder: str) -> DataFrame:
-    """Every document's quality; a quarter of the documents by id is held out of training, to test the scores."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    """Every document's quality; a quarter of the documents by id is held out of training, to test the scores.
+
+    Texts are read once; labels and scores meet only their statistics.
+    """
+    described = saved(describe_texts(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    model = train_quality(docs.where(~held_out).join(labels, "doc_id"))
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= 0.7).cast("int").alias("predicted"))
+    model = train_quality(described.where(~held_out).join(labels, "doc_id"))
+    return score_quality(described, model).select("doc_id", held_out.alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= 0.7).cast("int").alias("predicted"))

@@ -130,18 +130,37 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, stands_for: np.ndarray, ridge: fl
     return weights
 
 
-def train_toxicity(labelled: DataFrame) -> ToxicityModel:
+def _choose(labelled: DataFrame) -> DataFrame:
+    """At most SAMPLE usable rows of each class, in an order that depends on the text alone."""
+    usable = labelled.where(F.col("length").between(1, SAMPLE_CHARS))
+    return usable.where("toxic = 1").orderBy("turn").limit(SAMPLE).union(usable.where("toxic = 0").orderBy("turn").limit(SAMPLE))
+
+
+def _with_keys(docs: DataFrame) -> DataFrame:
+    return docs.withColumns({"turn": F.xxhash64("text"), "length": F.length("text")})
+
+
+def train_toxicity(labelled: DataFrame, labels: DataFrame | None = None) -> ToxicityModel:
     """Train on rows of text and toxic (0 or 1); others are left out.
 
+    Labels may also come as a table of doc_id and toxic.  Then only ids and hashes are joined with it, and just the
+    chosen texts are fetched.
+
     At most SAMPLE texts of each class are used, in an order that depends on the text alone, and
-    none of more than SAMPLE_CHARS characters.  Two thirds make the dictionaries, the rest
-    the calibration, where each class weighs as much as it does among all labelled rows, so that
+    none of more than SAMPLE_CHARS characters.  Two thirds make the dictionaries (of the ordinary ones the
+    first 2,000), the rest the calibration, where each class weighs as much as it does among all labelled rows, so that
     a score means the same for any number of them.  Without any toxic text every score is near 0.
     """
-    rows = {r["toxic"]: r["count"] for r in labelled.where(F.col("toxic").isin(0, 1)).groupBy("toxic").count().collect()}
-    usable = labelled.where(F.length("text").between(1, SAMPLE_CHARS) & F.col("toxic").isin(0, 1))
-    usable = usable.select("text", "toxic", F.xxhash64("text").alias("turn"))
-    sample = saved(usable.where("toxic = 1").orderBy("turn").limit(SAMPLE).union(usable.where("toxic = 0").orderBy("turn").limit(SAMPLE)))
+    known = F.col("toxic").isin(0, 1)
+    if labels is None:
+        keys = _with_keys(labelled.where(known).select("text", "toxic"))
+        sample = saved(_choose(keys))
+    else:
+        docs = _with_keys(labelled.select("doc_id", "text"))
+        keys = saved(docs.drop("text").join(labels.where(known).select("doc_id", "toxic"), "doc_id"))
+        chosen = _choose(keys).select("doc_id", "turn", "toxic").distinct()  # at most 2 * SAMPLE ids
+        sample = saved(docs.join(F.broadcast(chosen), ["doc_id", "turn"]))
+    rows = {r["toxic"]: r["count"] for r in keys.groupBy("toxic").count().collect()}
     part = F.pmod("turn", F.lit(3))
     texts = sample.where(part > 0).select("text", "toxic").toPandas()
     toxic, ordinary = ([t.encode() for t in texts["text"][texts["toxic"] == k]] for k in (1, 0))
@@ -168,7 +187,10 @@ def train_toxicity(labelled: DataFrame) -> ToxicityModel:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add toxicity, a probability, to docs; null and empty texts get that of a text without any sign of it."""
+    """Add toxicity, a probability, to docs; null and empty texts get that of a text without any sign of it.
+
+    A column `toxicity` that docs has already is replaced.
+    """
 
     def score(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         return {"toxicity": pa.array(model.probability(model.savings(batch.column("text").cast(pa.binary()).to_pylist())))}
@@ -181,6 +203,6 @@ def toxicity_scores(spark, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").cast("int"))
-    model = train_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    model = train_toxicity(docs.where(~held_out), labels)
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                                               (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
