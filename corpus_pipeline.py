@@ -25,7 +25,7 @@ from failcast.session import ensure_checkpoint_dir
 def keep_clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely clean than toxic, by a model trained on the folder's labels."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").cast("int"))
-    model = train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train_toxicity(docs, labels)
     return score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
 
 
