@@ -12,6 +12,7 @@ piece finds its sequence from its number among the pieces of its length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -38,17 +39,18 @@ class WordEncoder(dict):
 
     The split pattern always cuts before a blank that stands between two other
     characters, so such words can be encoded one by one.  Texts with other white space
-    next to a blank are encoded whole.
+    next to a blank are encoded whole, as are those that hold one of the added tokens.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, added: dict[str, int]):
         super().__init__()
+        self.added = list(added)
         pairs = (line.split() for line in ranks.splitlines())
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={},
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens=added,
                                           mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
@@ -60,7 +62,7 @@ class WordEncoder(dict):
         if len(self) > REMEMBERED:
             self.clear()
         head, *words = text.split(" ")
-        if words and (not head or head[-1].isspace()):
+        if words and (not head or head[-1].isspace()) or any(token in text for token in self.added):
             return self.ids(text)
         try:
             return self.ids(head) + b"".join([self[word] for word in words])
@@ -68,7 +70,8 @@ class WordEncoder(dict):
             return self.ids(text)
 
 
-def tokenised_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int = 0, with_ids: bool = False) -> DataFrame:
+def tokenised_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int = 0, with_ids: bool = False,
+                     added: dict[str, int] | None = None) -> DataFrame:
     """Cut each document's ids, with end_id after them, into pieces of at most `capacity`.
 
     Documents that fit stay whole.  Of longer ones the first piece takes what is over and the
@@ -79,7 +82,7 @@ def tokenised_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: in
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 6 if with_ids else 5]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(ranks), np.array([end_id], "<u4").tobytes()
+        encoder, end = WordEncoder(ranks, added or {}), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -133,15 +136,20 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[dict[int
     return plan
 
 
-def pack_documents(docs: DataFrame, capacity: int = 2048, ranks_file: str | None = None, with_ids: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = 2048, ranks_file: str | None = None, with_ids: bool = False,
+                   added: dict[str, int] | None = None) -> DataFrame:
     """One row per piece of a document: doc_id, piece, start, length, ids_crc32, sequence_id and offset.
 
     Null and empty texts are one end id.  Repeated rows and null ids are packed like any
-    other row.  ranks_file defaults to byte_bpe_50k.tiktoken in $TOKENIZER_DIR.  Sequences hold
+    other row.  ranks_file defaults to byte_bpe_50k.tiktoken in $TOKENIZER_DIR, with the added tokens of the
+    .json file beside it; `added` gives those of another vocabulary with their ids.  Sequences hold
     no gaps; with_ids adds the ids, so that grouping by sequence_id gives the sequences.
     """
-    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = saved(tokenised_pieces(docs, ranks_file, capacity, with_ids=with_ids))
+    if ranks_file is None:
+        ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+        with open(ranks_file.replace(".tiktoken", ".json"), encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    pieces = saved(tokenised_pieces(docs, ranks_file, capacity, with_ids=with_ids, added=added))
     groups = F.lit(pieces.count() // PIECES_PER_GROUP + 1)
     pieces = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), groups))
     parts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))

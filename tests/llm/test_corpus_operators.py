@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from failcast.llm import code_search, fingerprints, line_dedup, mixing, near_dedup, packing, passage_dedup, quality, toxicity, url_filter
@@ -93,7 +94,6 @@ def test_near_copies_form_groups(docs, percent, size):
 
 
 def test_packing_keeps_every_token_and_leaves_no_gap(docs, empty):
-    from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     got = packing.pack_documents(docs, capacity=256).collect()
     pieces = {(r["doc_id"], r["piece"]): r for r in got}
@@ -149,6 +149,14 @@ def test_url_rules_and_model(spark):
     assert [r["verdict"] for r in url_filter.judge_urls(new, {}, url_filter.train_url_model(labelled)).collect()] == ["block", "allow"]
 
 
+def test_added_tokens_get_their_own_id(spark):
+    texts = ["one<|endoftext|>two three", " <|endoftext|>", "plain text", "a <|endoftext|> b\n c"]
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    got = by_id(packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), with_ids=True))
+    for doc, text in enumerate(texts):
+        assert got[doc]["ids"] == [*known.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_nearest_codes_are_exact(spark):
     rng = np.random.default_rng(3)
     codes = [int(x) for x in rng.integers(-(1 << 62), 1 << 62, 150)] + [7] * 30 + [None]
