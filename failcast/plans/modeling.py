@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from failcast.operators import metrics as M
+from failcast.operators.attribution import shapley_values
 from failcast.operators.model import (BoostingSettings, BundleMismatch, ModelBundle, bundle_exists,
                                       feature_importance, fit_classifier, load_bundle, save_bundle,
                                       staged_scores, used_features)
@@ -306,47 +307,22 @@ def two_way_partial_dependence(t: TruckTables, points: int = 20) -> DataFrame:
                          F.col(f"`{b}`").alias("b_value"), "mean_score")
 
 
-def shapley_attribution(t: TruckTables, per_type: int = 200, background: int = 200, seed: int = 42) -> DataFrame:
-    """Permutation attribution of the tuned model's probability for sampled FP and FN rows.
+def shapley_attribution(t: TruckTables, per_type: int = 200, background: int = 200, orders: int = 1, seed: int = 42) -> DataFrame:
+    """Shapley attribution of the tuned model's probability for sampled FP and FN rows.
 
-    For each explained row x and background row b the features the model
-    splits on are switched from b to x one at a time in a seeded order; each
-    switch's change in score is that feature's contribution, averaged over
-    the background.  Contributions add up to f(x) minus the background mean.
+    One row per sampled vehicle and feature that the model splits on.  A vehicle's attributions add up to its
+    probability less the mean probability of the background sample.
     """
     bundle = tuned_bundle(t)
-    features = bundle.features
-    rows = explained_rows(t)
     w = Window.partitionBy("error_type").orderBy(F.xxhash64(F.lit(seed), F.col("vehicle_id")), "vehicle_id")
-    chosen = rows.filter(F.col("error_type").isin("FP", "FN")).withColumn("__r", F.row_number().over(w)) \
-        .filter(F.col("__r") <= per_type).drop("__r")
-    bg_ids = background_sample(t, background, seed).select("vehicle_id")
+    chosen = explained_rows(t).filter(F.col("error_type").isin("FP", "FN")).withColumn("__r", F.row_number().over(w)) \
+        .filter(F.col("__r") <= per_type)
     table, _ = labelled_features(t)
-    bg = table.filter(F.col("split") == "test").join(bg_ids, "vehicle_id", "left_semi").select(
-        F.col("vehicle_id").alias("bg_id"), *[F.col(f"`{f}`").alias(f"__b_{i}") for i, f in enumerate(features)])
-    used = used_features(bundle)
-    order = sorted(used, key=lambda i: (random.Random(seed * 1_000_003 + i).random(), i))
-    rank = {i: r for r, i in enumerate(order)}
-    steps = len(order)
-    # every explained row is compared with every background row; both are seeded samples capped at
-    # per_type x 2 and background rows, so the broadcast side and the product are bounded
-    pairs = chosen.crossJoin(F.broadcast(bg))
-    hybrid = pairs.select("vehicle_id", "error_type", "bg_id", F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("step"),
-                          *[F.col(f"`{f}`") for f in features], *[F.col(f"__b_{i}") for i in range(len(features))])
-    cols = []
-    for i, f in enumerate(features):
-        if i in rank:
-            cols.append(F.when(F.col("step") > F.lit(rank[i]), F.col(f"`{f}`")).otherwise(F.col(f"__b_{i}")).alias(f))
-        else:
-            cols.append(F.col(f"__b_{i}").alias(f))
-    hybrid = hybrid.select("vehicle_id", "error_type", "bg_id", "step", *cols)
-    scored = bundle.score(hybrid, ["vehicle_id", "error_type", "bg_id", "step"])
-    lag = Window.partitionBy("vehicle_id", "bg_id").orderBy("step")
-    diffs = scored.withColumn("delta", F.col("failure_probability") - F.lag("failure_probability").over(lag)) \
-        .filter(F.col("step") > 0)
-    names = F.array(*[F.lit(features[i]) for i in order])
-    per_feature = diffs.groupBy("vehicle_id", "error_type", "step").agg(F.avg("delta").alias("attribution"))
-    return per_feature.select("vehicle_id", "error_type", names[F.col("step") - 1].alias("feature"), "attribution")
+    others = table.filter(F.col("split") == "test").join(background_sample(t, background, seed).select("vehicle_id"), "vehicle_id", "left_semi")
+    found = shapley_values(bundle.inputs(chosen, ["vehicle_id", "error_type"]), bundle.inputs(others, []), bundle.score_inputs,
+                           used_features(bundle), orders, seed)
+    names = F.array(*[F.lit(f) for f in bundle.features])
+    return found.select("vehicle_id", "error_type", names[F.col("feature")].alias("feature"), "attribution")
 
 
 def attribution_summary(t: TruckTables, top: int = 20) -> DataFrame:
