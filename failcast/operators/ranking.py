@@ -17,6 +17,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Values of a group that one task may hold, and the accuracy of the sketch that brackets quantiles of larger groups.
+#: Brackets hold the two values around a quantile if groups have at least four times as many values as the accuracy.
+SMALL_GROUP, SKETCH = 20_000, 5_000
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -93,31 +97,52 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs:
 
     NULL values are skipped; groups with no value are absent (callers left
     join).  One row per group with one column per probability.
+
+    Groups of at most SMALL_GROUP values go through Spark's exact aggregate.  For larger ones a first
+    pass brackets every quantile with a mergeable sketch; a second pass counts the values below each
+    bracket and ranks only the distinct ones inside, about 4 in SKETCH of the group.  Both passes combine before
+    their shuffle, so a hot group never meets in one task.
     """
     names = names or [f"p{int(round(p * 100))}" for p in probs]
     present = df.filter(F.col(value_col).isNotNull())
-    distinct = present.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("__w"))
-    ranked = weighted_ranks(distinct, group_cols, value_col, "__w")
-    n1 = F.col("group_total") - 1
-    wanted = []
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * n1
-        lo = F.floor(pos)
-        hi = F.ceil(pos)
-        wanted.append(F.struct(F.lit(i).alias("q"), lo.alias("lo"), hi.alias("hi"), pos.alias("pos")))
-    covers = ranked.select(*group_cols, value_col, "cum_before", "cum_through",
-                           F.explode(F.array(*wanted)).alias("w"))
-    in_lo = (F.col("w.lo") >= F.col("cum_before")) & (F.col("w.lo") < F.col("cum_through"))
-    in_hi = (F.col("w.hi") >= F.col("cum_before")) & (F.col("w.hi") < F.col("cum_through"))
-    hits = covers.filter(in_lo | in_hi).select(
-        *group_cols, F.col("w.q").alias("q"), F.col("w.pos").alias("pos"), F.col("w.lo").alias("lo"),
-        F.when(in_lo, F.col(value_col)).alias("v_lo"), F.when(in_hi, F.col(value_col)).alias("v_hi"))
-    per_q = hits.groupBy(*group_cols, "q").agg(F.max("pos").alias("pos"), F.max("lo").alias("lo"),
-                                               F.max("v_lo").alias("v_lo"), F.max("v_hi").alias("v_hi"))
-    value = F.col("v_lo") + (F.col("pos") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))
-    value = F.when(F.col("v_hi") == F.col("v_lo"), F.col("v_lo")).otherwise(value)
-    return per_q.groupBy(*group_cols).agg(
-        *[F.max(F.when(F.col("q") == i, value)).alias(n) for i, n in enumerate(names)])
+    around = [min(max(p + side * 2 / SKETCH, 0.0), 1.0) for p in probs for side in (-1, 1)]
+    sizes = present.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__n"))
+    large = sizes.filter(F.col("__n") > SMALL_GROUP)
+    n_groups, n_large = sizes.agg(F.count(F.lit(1)), F.count_if(F.col("__n") > SMALL_GROUP)).first()
+    parts = []
+    if n_large < n_groups or not n_large:
+        small = present.join(large, group_cols, "left_anti") if n_large else present
+        found = small.groupBy(*group_cols).agg(F.percentile(F.col(value_col), [float(p) for p in probs]).alias("__q"))
+        parts.append(found.select(*group_cols, *[F.col("__q")[i].alias(n) for i, n in enumerate(names)]))
+    if n_large:
+        hot = present.join(large, group_cols, "left_semi") if n_large < n_groups else present
+        parts.append(_bracketed_quantiles(hot, group_cols, value_col, probs, around, names))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def _bracketed_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],
+                         around: list[float], names: list[str]) -> DataFrame:
+    v = F.col(value_col)
+    brackets = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__n"), F.min(v).alias("__min"), F.max(v).alias("__max"),
+                                           F.percentile_approx(v, around, SKETCH).alias("__b"))
+    one = F.array(*[F.struct(F.lit(i).alias("q"), (F.lit(float(p)) * (F.col("__n") - 1)).alias("pos"),
+                             (F.col("__min") if around[2 * i] == 0 else F.col("__b")[2 * i]).alias("lo"),
+                             (F.col("__max") if around[2 * i + 1] == 1 else F.col("__b")[2 * i + 1]).alias("hi"))
+                    for i, p in enumerate(probs)])
+    asked = df.join(brackets.select(*group_cols, one.alias("__asked")), group_cols)
+    each = asked.select(*group_cols, v.alias("__v"), F.explode("__asked").alias("__a")).filter(F.col("__v") <= F.col("__a.hi"))
+    inside = F.when(F.col("__v") >= F.col("__a.lo"), F.col("__v"))
+    counted = each.groupBy(*group_cols, F.col("__a.q").alias("q"), F.col("__a.pos").alias("pos"), inside.alias("__v")).agg(F.count(F.lit(1)).alias("__w"))
+    upto = Window.partitionBy(*group_cols, "q").orderBy(F.col("__v").asc_nulls_first())
+    ranked = counted.withColumn("through", F.sum("__w").over(upto))
+    low = F.min(F.when(F.col("through") > F.floor("pos"), F.struct("through", "__v")))["__v"]
+    high = F.min(F.when(F.col("through") > F.ceil("pos"), F.struct("through", "__v")))["__v"]
+    ends = ranked.groupBy(*group_cols, "q").agg(F.first("pos").alias("pos"), low.alias("low"), high.alias("high"))
+    # a bracket that misses its quantile would break the sketch's promise
+    sure = F.when(F.col("low").isNull() | F.col("high").isNull(), F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double")) \
+        .otherwise(F.col("low") + (F.col("pos") - F.floor("pos")) * (F.col("high") - F.col("low")))
+    value = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(sure)
+    return ends.groupBy(*group_cols).agg(*[F.max(F.when(F.col("q") == i, value)).alias(n) for i, n in enumerate(names)])
 
 
 def approx_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from failcast.operators.ranking import approx_quantiles, exact_quantiles, positions_within
@@ -48,3 +49,18 @@ def test_ranks_after_a_shuffle_keep_every_row(spark):
     for g in range(7):
         mine = sorted(r["pos"] for r in out if r["g"] == g)
         assert mine == list(range(len(mine)))
+
+
+@pytest.mark.parametrize(("small", "sketch"), [(20_000, 5_000), (800, 200), (200, 50)])
+def test_quantiles_of_hot_and_tied_groups(spark, monkeypatch, small, sketch):
+    monkeypatch.setattr("failcast.operators.ranking.SMALL_GROUP", small)
+    monkeypatch.setattr("failcast.operators.ranking.SKETCH", sketch)
+    rng = np.random.default_rng(3)
+    groups = {"hot": rng.normal(size=6000), "tied": np.repeat([1.0, 2.0, 5.0], [700, 10, 3]), "two": np.array([1.0, 4.0]), "one": np.array([7.0]),
+              "steps": np.round(rng.random(900), 1)}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("hot", None), ("gone", None)]
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    found = exact_quantiles(spark.createDataFrame(rows, "g string, v double").repartition(5), ["g"], "v", probs, [f"q{i}" for i in range(6)]).collect()
+    assert {r["g"] for r in found} == set(groups)
+    for r in found:
+        np.testing.assert_allclose(r[1:], np.quantile(groups[r["g"]], probs), rtol=1e-12)
