@@ -29,6 +29,7 @@ def build_split_feature_tables(spark: SparkSession, folder: str) -> DataFrame:
     return table
 
 
+def feature_drift_report(spark, folder): return FT.feature_drift_report(_t(spark, folder))
 def train_feature_matrix(spark, folder): return A.train_feature_matrix(_t(spark, folder))
 def eval_feature_matrix(spark, folder): return A.eval_feature_matrix(_t(spark, folder))
 def counter_trend_features(spark, folder): return P.counter_trend_features(_t(spark, folder))
@@ -85,6 +86,12 @@ def brier_score(spark, folder): return E.brier_score(_t(spark, folder))
 def error_frame(spark, folder): return E.error_frame(_t(spark, folder))
 def uncertain_band_cohort(spark, folder): return E.uncertain_band_cohort(_t(spark, folder))
 def score_distribution_by_error_type(spark, folder): return E.score_distribution_by_error_type(_t(spark, folder))
+def score_density_by_error_type(spark, folder): return E.score_density_by_error_type(_t(spark, folder))
+def calibrate_failure_scores(spark, folder):
+    from failcast.session import work_dir
+    from failcast.plans.feature_tables import _folder_tag
+    return E.calibrate_failure_scores(_t(spark, folder), work_dir(spark, "calibration", _folder_tag(folder)))
+def repair_free_share_by_configuration(spark, folder): return E.repair_free_share_by_configuration(_t(spark, folder))
 def top_risk_vehicles(spark, folder): return E.top_risk_vehicles(_t(spark, folder))
 def error_samples_per_group(spark, folder): return E.error_samples_per_group(_t(spark, folder))
 def background_sample(spark, folder): return E.background_sample(_t(spark, folder))

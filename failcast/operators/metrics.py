@@ -11,6 +11,8 @@ one pass per threshold.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -262,3 +264,20 @@ def equal_width_histogram(df: DataFrame, value: str, n_bins: int, groups: list[s
     return full.select(*groups, "bin", (F.col("lo") + F.col("bin") * F.col("w")).alias("lower"),
                        (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("upper"),
                        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("vehicles"))
+
+
+def density_curve(df: DataFrame, value: str, group: str, points: int = 200) -> DataFrame:
+    """Gaussian kernel density of each group on one grid from the smallest to the largest value of all rows.
+
+    The kernel's width is the sample standard deviation times n^(-1/5); density is NULL for groups of equal
+    values.  Equal values are counted first, so work grows with distinct values times points.
+    """
+    ends = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
+    spread = F.when(F.max(value) > F.min(value), F.stddev_samp(value))
+    widths = df.groupBy(group).agg(F.count(F.lit(1)).alias("n"), (spread * F.pow(F.count(F.lit(1)), F.lit(-0.2))).alias("h"))
+    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("times"))
+    grid = counts.join(widths, group).crossJoin(F.broadcast(ends)).withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))  # ends is one row
+    grid = grid.withColumn("score", F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1))
+    z = (F.col("score") - F.col(value)) / F.col("h")
+    height = F.col("times") * F.exp(-z * z / 2) / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))
+    return grid.groupBy(group, "point", "score").agg(F.sum(height).alias("density"))

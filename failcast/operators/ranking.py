@@ -91,6 +91,22 @@ def weighted_ranks(df: DataFrame, group_cols: list[str], value_col: str, weight_
                       through.alias("cum_through"), F.col("__group_total").alias("group_total"))
 
 
+def running_sums(df: DataFrame, group_cols: list[str], value_col: str, sum_cols: list[str]) -> DataFrame:
+    """Add `<name>_upto`, the sum over the group's rows up to this value, and `<name>_all` for each summed column.
+
+    Values must be distinct within a group.  A group is summed piece by piece, like in positions_within.
+    """
+    ranged = _pieces(df, group_cols, [F.col(value_col)])
+    upto = Window.partitionBy("__piece", *group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pieces = ranged.groupBy(*group_cols, "__piece").agg(*[F.sum(c).alias(f"__{c}") for c in sum_cols])
+    before = Window.partitionBy(*group_cols).orderBy("__piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(*group_cols, "__piece", *[F.coalesce(F.sum(f"__{c}").over(before), F.lit(0)).alias(f"__{c}_before") for c in sum_cols],
+                            *[F.sum(f"__{c}").over(Window.partitionBy(*group_cols)).alias(f"{c}_all") for c in sum_cols])
+    local = ranged.select("*", *[F.sum(c).over(upto).alias(f"__{c}_local") for c in sum_cols])
+    return local.join(offsets, [*group_cols, "__piece"]).select(
+        *df.columns, *[(F.col(f"__{c}_local") + F.col(f"__{c}_before")).alias(f"{c}_upto") for c in sum_cols], *[f"{c}_all" for c in sum_cols])
+
+
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],
                     names: list[str] | None = None) -> DataFrame:
     """Exact linear-interpolation quantiles per group (position q x (n - 1)).

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from failcast.operators import metrics as M
-from failcast.operators.labels import resolve_targets
+from failcast.operators.calibration import calibrate, rising_curve
+from failcast.operators.labels import resolve_target, resolve_targets
 from failcast.operators.ranking import positions_within
+from failcast.operators.survival import event_free_share
 from failcast.sources.tables import TruckTables
 
 GROUPS = ["model_name", "split"]
@@ -138,6 +140,41 @@ def score_distribution_by_error_type(t: TruckTables, n_bins: int = 40) -> DataFr
     return h.select("error_type", F.col("bin").cast("int"), "lower", "upper", "vehicles")
 
 
+def score_density_by_error_type(t: TruckTables) -> DataFrame:
+    """Density curve of the tuned model's test scores for each error type, to draw over their histogram."""
+    return M.density_curve(test_errors(t), "y_proba", "error_type").select("error_type", "point", "score", "density")
+
+
+def calibrate_failure_scores(t: TruckTables, out_path: str | None = None) -> DataFrame:
+    """Each model's test scores as probabilities, by a rising curve learned on labelled validation vehicles.
+
+    With ``out_path`` the curves are written there, and each model's Brier score on test before and after.
+    """
+    truth = resolve_target(t.eval_labels, "target").select("vehicle_id", "target")
+    scored = t.scored_vehicles.select("model_name", "split", "vehicle_id", "y_proba")
+    curve = rising_curve(scored.filter(F.col("split") == "validation").join(truth, "vehicle_id"), "model_name", "y_proba", "target")
+    if out_path is not None:
+        curve.write.mode("overwrite").parquet(f"{out_path}/curves")
+        curve = t.spark.read.parquet(f"{out_path}/curves")
+    out = calibrate(scored.filter(F.col("split") == "test").drop("split"), curve, "model_name", "y_proba")
+    if out_path is not None:
+        error = lambda c: F.avg(F.pow(F.col(c) - F.col("target"), 2))
+        out.join(truth, "vehicle_id").groupBy("model_name").agg(error("y_proba").alias("brier_before"), error("calibrated").alias("brier_after")) \
+            .write.mode("overwrite").parquet(f"{out_path}/brier")
+    return out
+
+
+def repair_free_share_by_configuration(t: TruckTables) -> DataFrame:
+    """Share of train vehicles without a repair over operating time, for the fleet (`*`) and each specification level."""
+    seen = t.tte.select("vehicle_id", F.col("length_of_study_time_step").alias("time_step"), "in_study_repair")
+    levels = t.specs.select("vehicle_id", F.inline(F.array(*[F.struct(F.lit(c).alias("specification"), F.col(c).alias("level"))
+                                                            for c in t.specs.columns if c.startswith("Spec_")]))).filter(F.col("level").isNotNull())
+    fleet = seen.select(F.lit("*").alias("specification"), F.lit("*").alias("level"), "time_step", "in_study_repair")
+    every = fleet.unionByName(seen.join(levels, "vehicle_id").select(*fleet.columns))
+    share = event_free_share(every, ["specification", "level"], "time_step", "in_study_repair")
+    return share.select("specification", "level", "time_step", "at_risk", F.col("events").alias("repairs"), F.col("event_free").alias("repair_free"))
+
+
 def top_risk_vehicles(t: TruckTables, k: int = 20) -> DataFrame:
     w = Window.partitionBy(*GROUPS).orderBy(F.col("y_proba").desc(), F.col("vehicle_id").asc())
     s = t.scored_vehicles.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

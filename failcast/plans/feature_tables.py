@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from failcast.operators.drift import distribution_distances
 from failcast.operators.features import sensor_features
 from failcast.operators.labels import (SpecVocabulary, encode_specs, fit_spec_vocabulary,
                                        resolve_targets, unique_by_key)
@@ -123,3 +124,10 @@ def build_split_feature_tables(tables: TruckTables, out_path: str | None = None,
         save_text(tables.spark, f"{out_path}/contract", contract.to_json())
         return tables.spark.read.parquet(f"{out_path}/features").select(*table.columns)
     return table
+
+
+def feature_drift_report(tables: TruckTables) -> DataFrame:
+    """How far each numeric feature's distribution in validation and test lies from train, with missing shares."""
+    table, contract = stored_features(tables)
+    far = distribution_distances(table, contract.numeric, "split", "train", ["validation", "test"])
+    return far.select("split", "feature", F.col("base_missing").alias("train_missing"), F.col("missing").alias("split_missing"), "distance")
