@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from failcast.operators import clustering as C
 from failcast.operators import errors as X
 from failcast.operators import neighbours as N
+from failcast.operators.neighbour_cells import approximate_neighbours
 from failcast.plans.evaluation import test_errors
 from failcast.plans.feature_tables import stored_features
 from failcast.sources.tables import TruckTables
@@ -125,7 +126,7 @@ def error_neighbour_graph(t: TruckTables, k: int = K_NEIGHBOURS) -> DataFrame:
 def error_neighbour_graph_approx(t: TruckTables, k: int = K_NEIGHBOURS) -> DataFrame:
     e = error_rows(t)
     arr = _vectors(e, imputed_rows(e))
-    return N.knn_approx(arr, "vehicle_id", k, len(e.features))
+    return approximate_neighbours(arr, "vehicle_id", k)
 
 
 def error_neighbour_mix(t: TruckTables, k: int = K_NEIGHBOURS) -> DataFrame:

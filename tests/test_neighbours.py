@@ -1,9 +1,11 @@
 import math
 
 import numpy as np
+import pytest
 
 from failcast.operators.clustering import density_clusters
-from failcast.operators.neighbours import knn_approx, knn_exact, radius_pairs
+from failcast.operators.neighbour_cells import approximate_neighbours, assign_cells
+from failcast.operators.neighbours import knn_exact, radius_pairs
 
 
 def vectors(spark, pts):
@@ -36,26 +38,32 @@ def test_knn_with_fewer_rows_than_k(spark):
     assert len(rows) == 6
 
 
-def test_approx_knn_recall(spark):
-    rng = np.random.default_rng(6)
-    pts = rng.normal(size=(80, 4))
-    want = brute(pts, 5)
-    got = {}
-    for r in knn_approx(vectors(spark, pts), "vehicle_id", 5, 4).collect():
-        got.setdefault(r["vehicle_id"], set()).add(r["neighbour_id"])
-    recall = np.mean([len(got.get(i, set()) & set(want[i])) / 5 for i in range(80)])
-    assert recall >= 0.9
-
-
-def test_approx_knn_recall_holds_for_many_rows(spark):
-    pts = np.random.default_rng(9).normal(size=(2000, 8))
-    apart = ((pts[:, None] - pts[None]) ** 2).sum(axis=2)
-    np.fill_diagonal(apart, np.inf)
-    want = np.argsort(apart, axis=1)[:, :15]
-    got = {}
-    for r in knn_approx(vectors(spark, pts), "vehicle_id", 15, 8).collect():
-        got.setdefault(r["vehicle_id"], set()).add(r["neighbour_id"])
-    assert np.mean([len(got[i] & set(want[i])) / 15 for i in range(2000)]) >= 0.9
+def recall(found, pts, k):
+    asked = np.random.default_rng(1).choice(len(pts), min(len(pts), 400), replace=False)
+    apart = ((pts[asked, None] - pts[None]) ** 2).sum(axis=2)
+    apart[np.arange(len(asked)), asked] = np.inf
+    want, got = np.argsort(apart, axis=1)[:, :k], {}
+    for r in found.collect():
+        assert r["distance"] == pytest.approx(math.dist(pts[r["vehicle_id"]], pts[r["neighbour_id"]]), rel=1e-9)
+        got.setdefault(r["vehicle_id"], {})[r["rank"]] = r["neighbour_id"]
+    assert all(sorted(ranks) == list(range(1, k + 1)) and i not in ranks.values() for i, ranks in got.items()) and len(got) == len(pts)
+    return np.mean([len(set(got[i].values()) & set(near)) / k for i, near in zip(asked.tolist(), want.tolist())])
+
+
+@pytest.mark.parametrize("n", [80, 2_000, 20_000])
+def test_approximate_neighbours_are_found_in_cells(spark, n):
+    pts = np.random.default_rng(9).normal(size=(n, 8))
+    assert recall(approximate_neighbours(vectors(spark, pts), "vehicle_id", 15), pts, 15) >= 0.9
+
+
+def test_cells_stay_small(spark, monkeypatch):
+    monkeypatch.setattr("failcast.operators.neighbour_cells.CELL", 50)
+    pts = np.random.default_rng(2).normal(size=(3000, 4))
+    pts[1000:2000] = 1.0  # a third of all rows are copies
+    cells = assign_cells(vectors(spark, pts), "vehicle_id", range(2), 3000, 1)
+    sizes = [r["count"] for r in cells.groupBy("tree", "cell", "part").count().collect()]
+    assert sum(sizes) == 6000 and max(sizes) <= 200
+    assert approximate_neighbours(vectors(spark, pts[:1]), "vehicle_id", 15).count() == 0
 
 
 def test_radius_pairs_exact(spark):
