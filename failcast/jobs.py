@@ -134,6 +134,7 @@ def feature_group_ablation(spark, folder): return Mo.feature_group_ablation(_t(s
 def model_feature_importance(spark, folder): return Mo.model_feature_importance(_t(spark, folder))
 def model_bundle_roundtrip(spark, folder): return Mo.model_bundle_roundtrip(_t(spark, folder))
 def score_fleet_batch(spark, folder): return Mo.score_fleet_batch(_t(spark, folder))
+def score_vehicle_history(spark, folder): return Mo.score_vehicle_history(_t(spark, folder))
 def partial_dependence(spark, folder): return Mo.partial_dependence(_t(spark, folder))
 def two_way_partial_dependence(spark, folder): return Mo.two_way_partial_dependence(_t(spark, folder))
 def shapley_attribution(spark, folder): return Mo.shapley_attribution(_t(spark, folder))

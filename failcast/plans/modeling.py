@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from failcast.operators import metrics as M
 from failcast.operators.attribution import shapley_values
+from failcast.operators.history import feature_history
+from failcast.operators.labels import encode_specs, unique_by_key
 from failcast.operators.model import (BoostingSettings, BundleMismatch, ModelBundle, bundle_exists,
                                       feature_importance, fit_classifier, load_bundle, save_bundle,
                                       staged_scores, used_features)
@@ -25,7 +27,7 @@ from failcast.operators.ranking import exact_quantiles
 from failcast.operators.sampling import stratified_folds, stratified_holdout
 from failcast.plans.evaluation import background_sample, test_errors
 from failcast.plans.feature_tables import _folder_tag, stored_features
-from failcast.session import is_stored, work_dir
+from failcast.session import ensure_checkpoint_dir, is_stored, work_dir
 from failcast.sources.tables import TruckTables
 
 # Baseline settings of the failure classifier (trees, depth, rate, row and feature sampling, seed).
@@ -166,6 +168,18 @@ def score_fleet_batch(t: TruckTables, out_path: str | None = None, model: str =
     return t.spark.read.parquet(f"{target}/fleet_scores").select(*out.columns)
 
 
+def score_vehicle_history(t: TruckTables, bundle: ModelBundle | None = None) -> DataFrame:
+    """The failure probability that every vehicle would have had after each upload, and when it would first have raised an alert."""
+    bundle = bundle or baseline_bundle(t)
+    contract = stored_features(t)[1]
+    one_hot = encode_specs(unique_by_key(t.specs, "vehicle_id", "specs"), contract.vocab)
+    rows = feature_history(t.readouts, contract.numeric).join(one_hot, "vehicle_id", "left")
+    ensure_checkpoint_dir(t.spark)
+    scored = bundle.score(rows, ["split", "vehicle_id", "time_step"]).withColumn("failure_imminent", F.col("failure_probability") >= F.lit(bundle.threshold)).checkpoint()
+    alerts = scored.filter("failure_imminent").groupBy("split", "vehicle_id").agg(F.min("time_step").alias("first_alert_time"))
+    return scored.join(alerts, ["split", "vehicle_id"], "left").select(*scored.columns, "first_alert_time")
+
+
 # ---------------------------------------------------------------- search
 
 def draw_candidates(n: int = 20, seed: int = 42) -> list[dict]:
