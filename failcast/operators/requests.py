@@ -28,10 +28,14 @@ def _cell(v: Column) -> Column:
 
 
 def parse_requests(requests: DataFrame, features: list[str]) -> DataFrame:
-    """Per request: status, parsed rows, missing cells, a contract feature that is absent and the data as maps of doubles."""
+    """Per request: status, parsed rows, missing cells, a contract feature that is absent and the data as maps of doubles.
+
+    Of a repeated key the last value counts, as in most JSON readers; Spark has only a session setting for that.
+    """
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # a JSON reader stops at the end of the first value: inside a list that must end with the body's own hash, trailing text shows
     end = F.xxhash64("body")
-    listed = F.from_json(F.concat(F.lit("["), "body", F.lit(","), end.cast("string"), F.lit("]")), "array<variant>")
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit(","), end.cast("string"), F.lit("]")), "array<variant>", {"allowSingleQuotes": "false"})
     whole = (F.size("listed") == 2) & (F.try_variant_get(F.get("listed", F.lit(1)), "$", "bigint") == end)
     body = F.get("listed", F.lit(0))
     read = requests.select("request_id", "body", listed.alias("listed")).select(

@@ -83,3 +83,9 @@ def test_one_hot_uses_train_vocabulary_in_byte_order(spark):
                                "vehicle_id long, Spec_0 string")
     got = {r["vehicle_id"]: tuple(r[n] for n in vocab.names) for r in encode_specs(ev, vocab).collect()}
     assert got == {1: (1, 0, 0), 2: (0, 0, 1), 3: (0, 0, 0), 4: (0, 0, 0), 5: (0, 0, 0)}
+
+
+def test_quotes_and_repeated_keys(spark):
+    bodies = [(1, "{'data':[{'a':1,'b':1}]}"), (2, '{"data":[{"a":"x","b":2,"a":3}]}'), (3, '{"data":[{"a":1,"b":NaN}],"more":{"x":1,"x":2}}')]
+    got = {r["request_id"]: (r["status"], r["data"]) for r in parse_requests(spark.createDataFrame(bodies, "request_id long, body string"), ["a", "b"]).collect()}
+    assert got == {1: ("bad_json", None), 2: ("ok", [{"a": 3.0, "b": 2.0}]), 3: ("ok", [{"a": 1.0, "b": None}])}
