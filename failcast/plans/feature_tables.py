@@ -20,7 +20,7 @@ from failcast.operators.labels import (SpecVocabulary, encode_specs, fit_spec_vo
                                        resolve_targets, unique_by_key)
 from failcast.schema import KEY, STUDY_LENGTH, SensorLayout, numeric_feature_names
 from failcast.session import is_stored, work_dir
-from failcast.sources.tables import TruckTables
+from failcast.sources.tables import TruckTables, table_path
 
 
 @dataclass
@@ -96,22 +96,32 @@ def _folder_tag(folder: str) -> str:
     return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
 
+def data_tag(tables: TruckTables) -> str:
+    """A name for the data set's present content: its folder, and the names, sizes and times of the files behind the features."""
+    paths = [table_path(tables.folder, name) for name in ("readouts", "specs", "tte", "eval_labels")]
+    files = tables.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    row = files.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()
+    return f"{_folder_tag(tables.folder)}-{row[0]}-{row[1] & (1 << 64) - 1:016x}"
+
+
 def stored_features(tables: TruckTables) -> tuple[DataFrame, FeatureContract]:
-    """The feature table and contract of a data set, built once and kept as Parquet.
+    """The feature table and contract of a data set, built once and kept as Parquet, in a folder for each split.
 
     The first call builds every split in one pass and writes it under the
-    session's shared work folder; later jobs of the same run read the
-    written table, which also cuts the long feature lineage.
+    session's shared work folder; later jobs read the
+    written table, which also cuts the long feature lineage.  Changed input files give a new table.
     """
-    path = work_dir(tables.spark, "features", _folder_tag(tables.folder))
+    path = work_dir(tables.spark, "features", data_tag(tables))
     marker = f"{path}/contract"
     spark = tables.spark
     if is_stored(spark, marker):
-        return spark.read.parquet(f"{path}/features"), FeatureContract.from_json(load_text(spark, marker))
-    contract = fit_contract(tables)
-    feature_table(tables, contract).write.mode("overwrite").parquet(f"{path}/features")
-    save_text(spark, marker, contract.to_json())
-    return spark.read.parquet(f"{path}/features"), contract
+        contract = FeatureContract.from_json(load_text(spark, marker))
+    else:
+        contract = fit_contract(tables)
+        feature_table(tables, contract).write.mode("overwrite").partitionBy("split").parquet(f"{path}/features")
+        save_text(spark, marker, contract.to_json())
+    table = spark.read.parquet(f"{path}/features")
+    return table.select(KEY, "split", *[F.col(f"`{c}`") for c in contract.features], "target"), contract
 
 
 def build_split_feature_tables(tables: TruckTables, out_path: str | None = None,

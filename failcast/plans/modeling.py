@@ -10,6 +10,7 @@ from __future__ import annotations
 import itertools
 import random
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import numpy as np
 
@@ -26,7 +27,7 @@ from failcast.operators.model import (BoostingSettings, BundleMismatch, ModelBun
 from failcast.operators.ranking import exact_quantiles
 from failcast.operators.sampling import stratified_folds, stratified_holdout
 from failcast.plans.evaluation import background_sample, test_errors
-from failcast.plans.feature_tables import _folder_tag, stored_features
+from failcast.plans.feature_tables import _folder_tag, data_tag, stored_features
 from failcast.session import ensure_checkpoint_dir, is_stored, work_dir
 from failcast.sources.tables import TruckTables
 
@@ -50,7 +51,7 @@ ABLATION = BoostingSettings(trees=200, depth=5, learning_rate=0.1, row_sampling=
 
 
 def model_path(t: TruckTables, name: str) -> str:
-    return work_dir(t.spark, "models", _folder_tag(t.folder), name)
+    return work_dir(t.spark, "models", data_tag(t), name)
 
 
 def labelled_features(t: TruckTables) -> tuple[DataFrame, list[str]]:
@@ -149,7 +150,7 @@ def model_bundle_roundtrip(t: TruckTables) -> DataFrame:
     except BundleMismatch:
         pass
     reloaded = load_bundle(other, path, features)
-    after = reloaded.score(other.read.parquet(*table.inputFiles()).select(*table.columns), ["split", "vehicle_id"]) \
+    after = reloaded.score(stored_features(replace(t, spark=other))[0], ["split", "vehicle_id"]) \
         .withColumnRenamed("failure_probability", "score_after")
     return before.join(after, ["split", "vehicle_id"], "inner").select("split", "vehicle_id", "score_before",
                                                                        "score_after")
