@@ -1,11 +1,8 @@
 """Remove passages that stand somewhere else too, in the same document or another.
 
-Each document is parsed into factors: from a word on, the longest stretch whose
-every window of `window` words is also found at another place of the corpus.
-The corpus is the reference; its windows are indexed by hash, in blocks that
-Spark spreads over the cluster, so a document meets only the blocks that can hold
-a factor of it.  Where a factor ends, the windows across its end are looked up
-too, so no repeated window is missed.
+Every run of `window` words is a window.  Windows are joined by hash with all others of the
+corpus; Spark spreads the hashes over the cluster.  Words under a window that also starts at another place go, so
+that no repeated window is missed, however the passages around it overlap.
 
 Most windows are unique.  To leave them out early, each window is represented by
 the smallest hash among its runs of `window` // 3 words: equal windows have equal
