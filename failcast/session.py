@@ -58,8 +58,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A sub-folder of the shared checkpoint folder, for persisted job state."""
-    base = ensure_checkpoint_dir(spark)
+    """A sub-folder of the configured checkpoint folder, for persisted job state.
+
+    Spark's own checkpoints go to a new folder in it for each application; this one is the same for all, so that a
+    later application finds saved features and models.
+    """
+    base = ensure_checkpoint_dir(spark).rstrip("/").rpartition("/")[0]
     if base.startswith("file:"):
         base = base[len("file:"):]
     path = os.path.join(base, "failcast", *parts)

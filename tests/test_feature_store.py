@@ -5,9 +5,14 @@ import os
 from pyspark.sql import functions as F
 
 from failcast.plans.feature_tables import stored_features
+from failcast.session import work_dir
 from failcast.sources.tables import load
 
 
+def test_saved_state_lies_in_the_configured_folder(spark):
+    assert work_dir(spark, "models") == os.path.join(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"), "failcast", "models")
+
+
 def test_features_follow_the_input_and_are_stored_by_split(spark, data_dir, tmp_path):
     source = load(spark, os.path.join(data_dir, "sf0.001"))
     for name in ("readouts", "specs", "tte", "eval_labels"):
