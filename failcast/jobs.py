@@ -38,6 +38,7 @@ def histogram_mass_centroid(spark, folder): return P.histogram_mass_centroid(_t(
 def histogram_derived_statistics(spark, folder): return P.histogram_derived_statistics(_t(spark, folder))
 def histogram_entropy(spark, folder): return P.histogram_entropy(_t(spark, folder))
 def counter_rate(spark, folder): return P.counter_rate(_t(spark, folder))
+def counter_change_points(spark, folder): return P.counter_change_points(_t(spark, folder))
 def study_length(spark, folder): return P.study_length(_t(spark, folder))
 def resolve_targets(spark, folder): return P.resolve_targets_table(_t(spark, folder))
 def spec_one_hot_encoding(spark, folder):
@@ -56,6 +57,7 @@ def missingness_ranking(spark, folder): return P.missingness_ranking(_t(spark, f
 def table_overview(spark, folder): return P.table_overview(_t(spark, folder))
 def key_audit(spark, folder): return P.key_audit(_t(spark, folder))
 def sequence_length_summary(spark, folder): return P.sequence_length_summary(_t(spark, folder))
+def sensor_health_report(spark, folder): return P.sensor_health_report(_t(spark, folder))
 def time_coverage(spark, folder): return P.time_coverage(_t(spark, folder))
 def categorical_summary(spark, folder): return P.categorical_summary(_t(spark, folder))
 def equal_width_histogram(spark, folder): return P.equal_width_histogram(_t(spark, folder))
@@ -81,6 +83,7 @@ def cost_threshold_selection(spark, folder):
     from failcast.plans.feature_tables import _folder_tag
     return E.cost_threshold_selection(_t(spark, folder), work_dir(spark, "thresholds", _folder_tag(folder)))
 def model_comparison(spark, folder): return E.model_comparison(_t(spark, folder))
+def model_difference_test(spark, folder): return E.model_difference_test(_t(spark, folder))
 def reliability_table(spark, folder): return E.reliability_table(_t(spark, folder))
 def brier_score(spark, folder): return E.brier_score(_t(spark, folder))
 def error_frame(spark, folder): return E.error_frame(_t(spark, folder))
@@ -143,6 +146,7 @@ def attribution_summary(spark, folder): return Mo.attribution_summary(_t(spark,
 
 # scoring service
 def parse_score_requests(spark, folder): return S.parse_score_requests(_t(spark, folder))
+def scoring_service_report(spark, folder): return S.scoring_service_report(_t(spark, folder))
 def score_requests_batch(spark, folder): return S.score_requests_batch(_t(spark, folder))
 def build_request_payloads(spark, folder): return S.build_request_payloads(_t(spark, folder))
 

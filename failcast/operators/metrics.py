@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from failcast.functions.columns import safe_div, zero_div
+from failcast.functions.columns import normal_sf, safe_div, zero_div
 from failcast.operators.ranking import exact_quantiles
 
 N_BUCKETS = 1024
@@ -77,6 +77,35 @@ def roc_auc(df: DataFrame, groups: list[str]) -> DataFrame:
                        auc.alias("roc_auc"))
 
 
+def auc_difference(df: DataFrame, base: str, other: str, groups: list[str]) -> DataFrame:
+    """DeLong's test of whether two models' areas under the ROC curve differ, over vehicles that both have scored.
+
+    A positive's placement is the share of negatives with a lower score, a negative's the share of positives with a
+    higher one, ties counting half.  A model's area is the mean placement of the positives, and the spread of the
+    placements' differences gives the standard error.  Areas are NULL if a class is missing, the error if a class has
+    fewer than two vehicles, p_value also if the error is 0.
+    """
+    scores = [F.max(F.when(F.col("model_name") == m, F.col("y_proba"))).alias(m) for m in (base, other)]
+    both = df.filter(F.col("model_name").isin(base, other)).groupBy(*groups, "vehicle_id", "y_true").agg(*scores).dropna(subset=[base, other])
+    positive = F.col("y_true") == 1
+    placed = both
+    for m in (base, other):
+        cum = descending_cumulative(score_table(both, groups, m), groups, m).join(class_totals(both, groups), groups)
+        lower, higher = F.col("negatives") - F.col("cum_neg") + F.col("neg") / 2, F.col("cum_pos") - F.col("pos") / 2
+        places = cum.select(*groups, m, F.try_divide(lower, "negatives").alias(f"{m}_if_positive"), F.try_divide(higher, "positives").alias(f"{m}_if_negative"))
+        placed = placed.join(places, [*groups, m]).withColumn(f"{m}_place", F.when(positive, F.col(f"{m}_if_positive")).otherwise(F.col(f"{m}_if_negative")))
+    d = F.col(f"{other}_place") - F.col(f"{base}_place")
+    tested = placed.groupBy(*groups).agg(
+        F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"),
+        *[F.avg(F.when(positive, F.col(f"{m}_place"))).alias(f"{m}_auc") for m in (base, other)],
+        F.var_samp(F.when(positive, d)).alias("spread_pos"), F.var_samp(F.when(~positive, d)).alias("spread_neg"))
+    difference = F.col(f"{other}_auc") - F.col(f"{base}_auc")
+    error = F.sqrt(F.col("spread_pos") / F.col("positives") + F.col("spread_neg") / F.col("negatives"))
+    tested = tested.select(*groups, "positives", "negatives", f"{base}_auc", f"{other}_auc", difference.alias("difference"), error.alias("standard_error"))
+    z = F.try_divide(F.abs("difference"), "standard_error")
+    return tested.withColumn("z", z).withColumn("p_value", F.when(F.col("z").isNotNull(), 2 * normal_sf(F.col("z")))).drop("z")
+
+
 def average_precision(df: DataFrame, groups: list[str]) -> DataFrame:
     """Step-wise average precision (sum of recall steps x precision); NULL without positives."""
     cum = descending_cumulative(score_table(df, groups), groups)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from failcast.operators.ranking import exact_quantiles
+
 ERRORS = {
     "bad_json": "request body is not a JSON object",
     "no_data": "request has no 'data' array",
@@ -58,6 +60,24 @@ def parse_requests(requests: DataFrame, features: list[str]) -> DataFrame:
         F.when(ok, F.transform("cells", lambda m: F.transform_values(m, lambda _, c: c["value"]))).alias("data"))
 
 
+def service_hours(requests: DataFrame, features: list[str]) -> DataFrame:
+    """One row per UTC hour with calls: their number by status, feature rows of the ok ones, and the delay from sending to receipt.
+
+    Delays are in seconds, negative if the sender's clock runs ahead; calls without a sending time have none.
+    """
+    received = F.unix_micros("received_at")
+    hour = F.timestamp_micros(received - F.pmod(received, F.lit(3_600_000_000)))
+    call = F.struct(hour.alias("hour"), ((received - F.unix_micros("sent_at")) / 1e6).alias("delay"))
+    # parsing hands the id through, so the call's times take its place instead of being joined again
+    calls = parse_requests(requests.select(call.alias("request_id"), "body"), features).select("request_id.*", "status", "rows")
+    known = ["ok", *ERRORS]
+    hours = calls.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("requests"), *[F.count_if(F.col("status") == s).alias(s) for s in known],
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("feature_rows"), F.max("delay").alias("max_delay"))
+    median = exact_quantiles(requests.select(call.alias("call")).select("call.*"), ["hour"], "delay", [0.5], ["median_delay"])
+    return hours.join(median, "hour", "left").select("hour", "requests", *known, "feature_rows", "median_delay", "max_delay")
+
+
 def error_message(status: Column, first_absent: Column) -> Column:
     msg = F.lit(None).cast("string")
     for k, text in ERRORS.items():

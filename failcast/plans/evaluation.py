@@ -79,6 +79,11 @@ def model_comparison(t: TruckTables) -> DataFrame:
     return wide.select("split", "metric", "baseline", "tuned", (F.col("tuned") - F.col("baseline")).alias("difference"))
 
 
+def model_difference_test(t: TruckTables) -> DataFrame:
+    """Per split, whether the tuned model ranks failures better or worse than the baseline, or by chance."""
+    return M.auc_difference(labelled(t), "baseline", "tuned", ["split"])
+
+
 def threshold_sweep(t: TruckTables) -> DataFrame:
     sw = M.threshold_sweep(labelled(t), GROUPS)
     return sw.select(*GROUPS, "threshold", "tn", "fp", "fn", "tp", "precision", "recall", "f1", "cost")

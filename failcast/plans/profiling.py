@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from failcast.operators import profile as P
+from failcast.operators.change_points import counter_change_points as _breaks
 from failcast.operators.features import (bin_statistics as _bins, counter_rate as _rate,
                                          counter_trend_features as _trend,
                                          histogram_derived_statistics as _derived,
@@ -15,6 +16,7 @@ from failcast.operators.features import (bin_statistics as _bins, counter_rate a
 from failcast.operators.labels import fit_spec_vocabulary, resolve_targets, spec_one_hot_long
 from failcast.operators.metrics import equal_width_histogram as _equal_width
 from failcast.operators.ranking import approx_quantiles, exact_quantiles
+from failcast.operators.sensor_health import sensor_health
 from failcast.schema import COUNTERS, SPEC_COLUMNS, SensorLayout
 from failcast.sources.tables import TruckTables, vehicles_with_readouts
 
@@ -55,6 +57,16 @@ def counter_rate(t: TruckTables) -> DataFrame:
     return _rate(t.readouts)
 
 
+def sensor_health_report(t: TruckTables) -> DataFrame:
+    """Gaps, falls and flat spells of each channel: unstable sensors behind false alarms."""
+    return sensor_health(t.readouts_raw)
+
+
+def counter_change_points(t: TruckTables) -> DataFrame:
+    """When each vehicle's wear changed pace, by counter."""
+    return _breaks(t.readouts)
+
+
 def study_length(t: TruckTables) -> DataFrame:
     return _study(t.readouts, t.tte)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from failcast.operators.requests import parse_requests, request_payloads, responses, score_requests
+from failcast.operators.requests import parse_requests, request_payloads, responses, score_requests, service_hours
 from failcast.plans.feature_tables import _folder_tag, stored_features
 from failcast.plans.modeling import tuned_bundle
 from failcast.session import work_dir
@@ -17,6 +17,12 @@ def parse_score_requests(t: TruckTables) -> DataFrame:
     return parse_requests(t.score_requests, contract.features).select("request_id", "status", "rows", "missing_cells")
 
 
+def scoring_service_report(t: TruckTables) -> DataFrame:
+    """Calls, failures by reason, feature rows and delivery delay of the scoring service, per UTC hour of receipt."""
+    _, contract = stored_features(t)
+    return service_hours(t.score_requests, contract.features)
+
+
 def score_requests_batch(t: TruckTables, out_path: str | None = None) -> DataFrame:
     """Score the request table with the saved tuned bundle; write one JSON response per request."""
     _, contract = stored_features(t)
