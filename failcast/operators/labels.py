@@ -103,8 +103,8 @@ def fit_spec_vocabulary(specs: DataFrame, columns: list[str] | None = None,
 
 
 def encode_specs(specs: DataFrame, vocab: SpecVocabulary, key: str = KEY) -> DataFrame:
-    """Key plus one 0/1 column per kept level; unseen levels and NULL give zeros."""
-    cols = [F.when(F.col(c) == F.lit(lvl), 1).otherwise(0).alias(f"{c}_{lvl}")
+    """Key plus one 0/1 column per kept level; unseen levels, NULL and absent columns give zeros."""
+    cols = [(F.when(F.col(c) == F.lit(lvl), 1).otherwise(0) if c in specs.columns else F.lit(0)).alias(f"{c}_{lvl}")
             for c, lvls in vocab.levels.items() for lvl in lvls]
     return specs.select(key, *cols)
 

@@ -75,7 +75,8 @@ def feature_table(tables: TruckTables, contract: FeatureContract,
     """One row per vehicle with readouts: key, split, contract features, target.
 
     Vehicles without a spec row get NULL one-hots; vehicles without a label
-    row get a NULL target.  Both dimension tables are checked for repeated
+    row get a NULL target.  Contract features of channels or specifications
+    that the input lacks are 0, and channels outside the contract are left out.  Both dimension tables are checked for repeated
     keys inside the plan.
     """
     readouts = tables.readouts
@@ -88,7 +89,8 @@ def feature_table(tables: TruckTables, contract: FeatureContract,
     onehot = encode_specs(unique_by_key(tables.specs, KEY, "specs"), contract.vocab)
     targets = resolve_targets(tables.tte, tables.eval_labels).select(KEY, "target")
     joined = feats.join(onehot, KEY, "left").join(targets, KEY, "left")
-    return joined.select(KEY, "split", *[F.col(f"`{c}`") for c in contract.features], "target")
+    found = set(joined.columns)
+    return joined.select(KEY, "split", *[F.col(f"`{c}`") if c in found else F.lit(0.0).alias(c) for c in contract.features], "target")
 
 
 def _folder_tag(folder: str) -> str:
@@ -98,7 +100,7 @@ def _folder_tag(folder: str) -> str:
 
 def data_tag(tables: TruckTables) -> str:
     """A name for the data set's present content: its folder, and the names, sizes and times of the files behind the features."""
-    paths = [table_path(tables.folder, name) for name in ("readouts", "specs", "tte", "eval_labels")]
+    paths = [table_path(tables.folder, name, tables.fmt) for name in ("readouts", "specs", "tte", "eval_labels")]
     files = tables.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     row = files.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()
     return f"{_folder_tag(tables.folder)}-{row[0]}-{row[1] & (1 << 64) - 1:016x}"

@@ -192,13 +192,16 @@ def draw_candidates(n: int = 20, seed: int = 42) -> list[dict]:
 
 
 def tune_classifier_random_search(t: TruckTables, n_candidates: int = 20, folds: int = 3,
-                                  parallelism: int = 4, seed: int = 42) -> DataFrame:
-    """Random search scored by mean average precision over stratified folds; refits and saves the best."""
+                                  parallelism: int = 4, seed: int = 42, candidates: list[dict] | None = None) -> DataFrame:
+    """Random search scored by mean average precision over stratified folds; refits and saves the best.
+
+    `candidates` are settings to compare instead of drawn ones.
+    """
     table, features = labelled_features(t)
     train = table.filter((F.col("split") == "train") & F.col("target").isNotNull())
     assigned = stratified_folds(train, "target", folds, seed).cache()
     weight = train_class_weight(t) or 1.0
-    cands = draw_candidates(n_candidates, seed)
+    cands = candidates or draw_candidates(n_candidates, seed)
 
     def settings_of(c: dict) -> BoostingSettings:
         return BoostingSettings(trees=c["trees"], depth=c["depth"], learning_rate=c["learning_rate"],

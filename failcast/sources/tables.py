@@ -7,7 +7,6 @@ infinities mean "missing" everywhere downstream, like NULL.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,18 +18,31 @@ from failcast.schema import KEY, SensorLayout
 TABLES = ("readouts", "specs", "tte", "eval_labels", "scored_vehicles", "score_requests")
 
 
-def table_path(folder: str, name: str) -> str:
-    return os.path.join(folder, f"{name}.parquet") if "://" not in folder else f"{folder.rstrip('/')}/{name}.parquet"
+#: Types of columns in CSV tables; sensor channels are doubles, all others text.
+COLUMN_TYPES = {
+    "vehicle_id": "bigint", "length_of_study_time_step": "double", "in_study_repair": "int", "class_label": "int",
+    "y_proba": "double", "request_id": "bigint", "sent_at": "timestamp", "received_at": "timestamp",
+}
 
 
-def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet",
-               schema=None) -> DataFrame:
-    """Read one table; ``fmt='csv'`` reads a headered CSV folder instead."""
-    if fmt == "csv":
-        reader = spark.read.option("header", True)
-        reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-        return reader.csv(os.path.join(folder, name))
-    return spark.read.parquet(table_path(folder, name))
+def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
+    return f"{folder.rstrip('/')}/{name}.{fmt}"
+
+
+def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one table, `<name>.parquet` or `<name>.csv`: a file or a folder of files.
+
+    CSV files need a header.  Their columns may stand in any order, the same in all files of a table, and get their
+    types by name, so the data is not read twice to infer them.  Empty cells are NULL.
+    """
+    path = table_path(folder, name, fmt)
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    types = COLUMN_TYPES | dict.fromkeys(SensorLayout().value_columns, "double")
+    # RFC 4180 doubles quotes inside quoted text, which request bodies are full of
+    reader = spark.read.options(header=True, escape='"', multiLine=name == "score_requests")
+    columns = reader.csv(path).columns
+    return reader.schema(", ".join(f"`{c}` {types.get(c, 'string')}" for c in columns)).csv(path)
 
 
 def clean_readouts(readouts: DataFrame, layout: SensorLayout | None = None) -> DataFrame:
@@ -47,9 +59,10 @@ class TruckTables:
 
     spark: SparkSession
     folder: str
+    fmt: str = "parquet"
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return read_table(self.spark, self.folder, name, self.fmt)
 
     @property
     def readouts_raw(self) -> DataFrame:
@@ -80,8 +93,8 @@ class TruckTables:
         return self.raw("score_requests")
 
 
-def load(spark: SparkSession, folder: str) -> TruckTables:
-    return TruckTables(spark, folder)
+def load(spark: SparkSession, folder: str, fmt: str = "parquet") -> TruckTables:
+    return TruckTables(spark, folder, fmt)
 
 
 def vehicles_with_readouts(readouts: DataFrame) -> DataFrame:
