@@ -32,6 +32,16 @@ def test_exact_knn_equals_brute_force(spark):
         assert [j for _, j in sorted(got[i])] == want[i]
 
 
+def test_exact_knn_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr("failcast.operators.neighbours.BLOCK", 40)
+    pts = np.random.default_rng(3).normal(size=(200, 30)) * 10.0 ** np.arange(-3, 6).repeat(4)[:30]
+    pts[50:90] = pts[50]  # copies, of which the lowest ids count
+    got = {}
+    for r in knn_exact(vectors(spark, pts), "vehicle_id", 5, 30).collect():
+        got.setdefault(r["vehicle_id"], {})[r["rank"]] = r["neighbour_id"]
+    assert {i: [ranks[r] for r in range(1, 6)] for i, ranks in got.items()} == brute(pts, 5)
+
+
 def test_knn_with_fewer_rows_than_k(spark):
     pts = [[0.0, 0.0], [1.0, 0.0], [5.0, 5.0]]
     rows = knn_exact(vectors(spark, pts), "vehicle_id", 15, 2).collect()
