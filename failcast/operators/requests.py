@@ -88,20 +88,16 @@ def error_message(status: Column, first_absent: Column) -> Column:
 
 def score_requests(requests: DataFrame, bundle, features: list[str]) -> DataFrame:
     """One row per feature row of an ok request, one error row per failed request."""
-    parsed = parse_requests(requests, features)
-    ok = parsed.filter(F.col("status") == "ok").select("request_id", F.posexplode("data").alias("position", "m"))
-    rows = ok.select("request_id", F.col("position").cast("int").alias("position"),
-                     *[F.col("m")[f].alias(f) for f in features])
-    scored = bundle.score(rows, ["request_id", "position"])
-    thr = float(bundle.threshold)
-    good = scored.select("request_id", "position", "failure_probability",
-                         (F.col("failure_probability") >= F.lit(thr)).alias("failure_imminent"),
-                         F.lit(thr).alias("threshold_used"), F.lit(None).cast("string").alias("error"))
-    bad = parsed.filter(F.col("status") != "ok").select(
-        "request_id", F.lit(None).cast("int").alias("position"), F.lit(None).cast("double").alias("failure_probability"),
-        F.lit(None).cast("boolean").alias("failure_imminent"), F.lit(None).cast("double").alias("threshold_used"),
-        error_message(F.col("status"), F.col("first_absent")).alias("error"))
-    return good.unionByName(bad)
+    # a body is much work to read, and one task may read a whole file of them
+    dealt = requests.repartition(requests.sparkSession.sparkContext.defaultParallelism)
+    failed = F.when(F.col("status") != "ok", error_message(F.col("status"), F.col("first_absent")))
+    rows = parse_requests(dealt, features).select("request_id", failed.alias("error"), F.posexplode_outer("data").alias("position", "m"))
+    rows = rows.filter(F.col("position").isNotNull() | F.col("error").isNotNull()).select(
+        "request_id", F.col("position").cast("int").alias("position"), "error", *[F.col("m")[f].alias(f) for f in features])
+    scored, thr = bundle.score(rows, ["request_id", "position", "error"]), F.lit(float(bundle.threshold))
+    good = lambda value: F.when(F.col("error").isNull(), value)
+    return scored.select("request_id", "position", good(F.col("failure_probability")).alias("failure_probability"),
+                         good(F.col("failure_probability") >= thr).alias("failure_imminent"), good(thr).alias("threshold_used"), "error")
 
 
 def responses(results: DataFrame) -> DataFrame:

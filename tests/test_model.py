@@ -40,6 +40,8 @@ def test_requests_are_answered_row_by_row(spark, bundle):
     assert [got[1, i]["failure_imminent"] for i in range(3)] == [True, False, True]
     assert got[1, 0]["failure_probability"] == got[1, 2]["failure_probability"]
     assert got[2, None]["error"] and got[3, None]["error"] and got[1, 0]["error"] is None
+    one_task = spark.createDataFrame(bodies, "request_id long, body string").coalesce(1)
+    assert score_requests(one_task, bundle, FEATURES).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     answers = {r["request_id"]: json.loads(r["response"]) for r in responses(results).collect()}
     assert [x["failure_imminent"] for x in answers[1]["results"]] == [True, False, True]
     assert set(answers[2]) == {"error"}
