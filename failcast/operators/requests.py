@@ -92,8 +92,13 @@ def score_requests(requests: DataFrame, bundle, features: list[str]) -> DataFram
     dealt = requests.repartition(requests.sparkSession.sparkContext.defaultParallelism)
     failed = F.when(F.col("status") != "ok", error_message(F.col("status"), F.col("first_absent")))
     rows = parse_requests(dealt, features).select("request_id", failed.alias("error"), F.posexplode_outer("data").alias("position", "m"))
+    # looking up each feature in the map would compare every name with every other; in sorted entries its place is known
+    given, names = F.map_entries("m"), F.array(*[F.lit(f) for f in features])
+    absent = F.transform(F.array_except(names, F.map_keys("m")), lambda f: F.struct(f.alias("key"), F.lit(None).cast("double").alias("value")))
     rows = rows.filter(F.col("position").isNotNull() | F.col("error").isNotNull()).select(
-        "request_id", F.col("position").cast("int").alias("position"), "error", *[F.col("m")[f].alias(f) for f in features])
+        "request_id", F.col("position").cast("int").alias("position"), "error", F.sort_array(F.concat(given, absent)).alias("cells"))
+    place = {f: i for i, f in enumerate(sorted(set(features), key=str.encode))}
+    rows = rows.select("request_id", "position", "error", *[F.get("cells", F.lit(place[f]))["value"].alias(f) for f in features])
     scored, thr = bundle.score(rows, ["request_id", "position", "error"]), F.lit(float(bundle.threshold))
     good = lambda value: F.when(F.col("error").isNull(), value)
     return scored.select("request_id", "position", good(F.col("failure_probability")).alias("failure_probability"),

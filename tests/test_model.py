@@ -52,3 +52,13 @@ def test_only_written_paths_count_as_stored(spark, tmp_path):
     assert not is_stored(spark, path)
     spark.range(3).write.parquet(path)
     assert is_stored(spark, path)
+
+
+def test_features_absent_from_single_rows_are_gaps(spark, bundle):
+    # a made-up request body
+    body = '{"data":[{"load":90},{"other":5,"load":10,"age":3},{"age":2}]}'
+    for features in (FEATURES, FEATURES[::-1]):
+        got = score_requests(spark.createDataFrame([(7, body)], "request_id long, body string"), bundle, features)
+        plain = spark.createDataFrame([(0, 90.0, None), (1, 10.0, 3.0), (2, None, 2.0)], "position int, load double, age double")
+        want = bundle.score(plain, ["position"])
+        assert sorted(got.select("position", "failure_probability").collect()) == sorted(want.collect())
