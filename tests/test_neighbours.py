@@ -5,7 +5,7 @@ import pytest
 
 from failcast.operators.clustering import density_clusters
 from failcast.operators.neighbour_cells import approximate_neighbours, assign_cells
-from failcast.operators.neighbours import knn_exact, radius_pairs
+from failcast.operators.neighbours import knn_exact, near_rows, nearest_rows, radius_pairs
 
 
 def vectors(spark, pts):
@@ -93,3 +93,15 @@ def test_density_clusters_two_blobs_and_noise(spark):
     assert {out[i]["cluster"] for i in range(15)} == {0}
     assert {out[i]["cluster"] for i in range(15, 30)} == {1}
     assert out[30]["cluster"] == -1 and not out[30]["is_core"]
+
+
+def test_a_far_row_leaves_few_candidates():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(400, 20))
+    x[7] = 1e9
+    near = near_rows(x - np.median(x, axis=0), slice(0, 400), np.eye(400, dtype=bool), 5)
+    assert (np.delete(near, 7, axis=0).sum(axis=1) == 5).all()
+    found = nearest_rows(np.arange(400), x, 5)
+    apart = np.sqrt(((x[:, None] - x) ** 2).sum(axis=2))
+    np.fill_diagonal(apart, np.inf)
+    assert (found["j"].to_numpy().reshape(400, 5)[:7] == np.argsort(apart, axis=1, kind="stable")[:7, :5]).all()
