@@ -1,9 +1,11 @@
 import json
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from failcast.operators.model import BoostingSettings, BundleMismatch, fit_classifier, load_bundle, save_bundle
+from failcast.operators.dependence import mean_scores
+from failcast.operators.model import BoostingSettings, BundleMismatch, fit_classifier, load_bundle, save_bundle, tree_leaves
 from failcast.operators.requests import responses, score_requests
 from failcast.session import is_stored
 
@@ -62,3 +64,16 @@ def test_features_absent_from_single_rows_are_gaps(spark, bundle):
         plain = spark.createDataFrame([(0, 90.0, None), (1, 10.0, 3.0), (2, None, 2.0)], "position int, load double, age double")
         want = bundle.score(plain, ["position"])
         assert sorted(got.select("position", "failure_probability").collect()) == sorted(want.collect())
+
+
+def test_mean_scores_are_those_of_rows_with_the_values_set(spark, bundle):
+    rows = spark.range(40).select((F.col("id") * 3 % 100).cast("double").alias("load"), F.when(F.col("id") % 4 > 0, F.col("id") % 5).cast("double").alias("age"))
+    one, two = np.array([[10.0], [49.0], [90.0]]), np.array([[10.0, 0.0], [60.0, 3.0]])
+    found = mean_scores(bundle.inputs(rows, []), tree_leaves(bundle), [([0], one), ([0, 1], two)]).collect()
+    got = {(r["sweep"], r["point"]): r["mean_score"] for r in found}
+    assert len(got) == 5
+    for sweep, points in enumerate((one, two)):
+        for i, values in enumerate(points):
+            put = rows.withColumns({name: F.lit(float(v)) for name, v in zip(FEATURES, values)})
+            want = bundle.score(put, []).agg(F.avg("failure_probability")).first()[0]
+            assert got[sweep, i] == pytest.approx(want, abs=1e-12)
