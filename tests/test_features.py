@@ -1,9 +1,10 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from failcast.operators.features import (counter_trend_features, histogram_derived_statistics,
+from failcast.operators.features import (counter_trend_features, distribution_feature_block, histogram_derived_statistics,
                                          histogram_mass_centroid, sensor_features)
 from failcast.schema import SensorLayout, infer_layout, numeric_feature_names
 from failcast.sources.tables import clean_readouts
@@ -88,3 +89,19 @@ def test_layout_keeps_numeric_bin_order():
 def test_full_contract_has_493_numeric_features():
     names = numeric_feature_names()
     assert len(names) == 493 and names[0] == "s171_0_first" and names[-1] == "study_length_time_step"
+
+
+def test_a_vehicle_may_span_batches(spark):
+    layout = SensorLayout(counters=[], families={"167": ["167_0", "167_1"]})
+    values = [(1, 0.1, 2.0), (1, 0.1, None), (1, 0.1, 5.0), (2, None, 0.0), (2, None, 4.0), (3, None, None)]
+    rows = spark.createDataFrame(values, "vehicle_id long, `167_0` double, `167_1` double").repartition(3)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        got = {r["vehicle_id"]: r for r in distribution_feature_block(rows, layout).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert [got[1][f"167_0_{k}"] for k in ("mean", "std", "min", "max")] == [0.1, 0.0, 0.1, 0.1]
+    assert [got[1][f"167_1_{k}"] for k in ("mean", "min", "max")] == [3.5, 2.0, 5.0] and got[1]["167_1_std"] == pytest.approx(4.5**0.5)
+    assert got[2]["167_0_mean"] is None and got[2]["167_total_mean"] == 2.0 and got[2]["167_centroid_mean"] == 1.0 and got[2]["167_centroid_std"] is None
+    assert got[3]["167_1_min"] is None and got[3]["167_total_max"] == 0.0 and got[3]["167_centroid_max"] is None
