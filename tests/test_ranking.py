@@ -64,3 +64,17 @@ def test_quantiles_of_hot_and_tied_groups(spark, monkeypatch, small, sketch):
     assert {r["g"] for r in found} == set(groups)
     for r in found:
         np.testing.assert_allclose(r[1:], np.quantile(groups[r["g"]], probs), rtol=1e-12)
+
+
+def test_values_of_large_groups_stay_where_they_are(spark, monkeypatch):
+    monkeypatch.setattr("failcast.operators.ranking.SMALL_GROUP", 100)
+    rows = spark.range(1001).select((F.col("id") % 1000 == 999).alias("g"), F.col("id").cast("double").alias("v"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = exact_quantiles(rows, ["g"], "v", [0.5], ["m"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+        assert {r["g"]: r["m"] for r in found.collect()} == {False: 499.5, True: 999.0}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
