@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from failcast.operators.features import with_histogram_columns
+from failcast.operators.features import histogram_values
 from failcast.schema import DERIVED_MEASURES, STUDY_LENGTH, SensorLayout
 from failcast.session import ensure_checkpoint_dir
 
@@ -108,52 +108,69 @@ def channels(layout: SensorLayout) -> list[str]:
     return [*layout.counters, *layout.bins, *(f"{f}_{d}" for f in layout.families for d in DERIVED_MEASURES)]
 
 
-def _by_vehicle(piece: pd.DataFrame, layout: SensorLayout) -> Iterator[tuple[int, str, np.ndarray, State]]:
-    """(vehicle, split, times, states) of each vehicle of a piece."""
-    for key, part in piece.sort_values([layout.key, layout.time], kind="stable").groupby(layout.key, sort=True):
-        yield key, part["split"].iloc[0], *running(part[layout.time].to_numpy(float), part[channels(layout)].to_numpy(float))
+def _whole(batches: Iterator[pd.DataFrame], layout: SensorLayout) -> pd.DataFrame | None:
+    """All rows of a piece by vehicle and time."""
+    parts = [batch for batch in batches if len(batch)]
+    return pd.concat(parts).sort_values([layout.key, layout.time], kind="stable", ignore_index=True) if parts else None
 
 
-def feature_history(readouts: DataFrame, features: list[str], layout: SensorLayout | None = None) -> DataFrame:
+def _states(rows: pd.DataFrame, layout: SensorLayout) -> tuple[np.ndarray, State]:
+    """Times and states of one vehicle's rows."""
+    x = np.concatenate([rows[[*layout.counters, *layout.bins]].to_numpy(float), histogram_values(rows, layout)], axis=1)
+    return running(rows[layout.time].to_numpy(float), x)
+
+
+def feature_history(readouts: DataFrame, features: list[str], layout: SensorLayout | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per (split, vehicle, distinct time): the numeric `features` as if later readouts did not exist.
 
     readouts are cleaned: missing values are NULL.  Row order does not matter; repeated rows count each time.
-    All rows of a vehicle are taken to have the same split.
+    All rows of a vehicle are taken to have the same split, and the same values in the columns to `keep`.  What is known of
+    a vehicle is best joined to the readouts and kept, as the history is many times as wide.
     """
     ensure_checkpoint_dir(readouts.sparkSession)
     layout = (layout or SensorLayout()).restricted_to(readouts.columns)
-    key, time = layout.key, layout.time
-    rows = with_histogram_columns(readouts, layout).select("split", key, time, *channels(layout))
-    pieces = rows.repartitionByRange(rows.count() // PIECE + 1, key, time).withColumn("piece", F.spark_partition_id()).checkpoint()
+    key, time, same = layout.key, layout.time, ["split", *keep]
+    rows = readouts.select(*same, key, time, *layout.counters, *[F.col(b).cast("double") for b in layout.bins])
+    # a partition is a piece from here on; its first row will bring the state of the vehicle that it takes up
+    leads = F.monotonically_increasing_id() % (1 << 33) == 0
+    pieces = rows.repartitionByRange(readouts.count() // PIECE + 1, key, time).select("*", F.spark_partition_id().alias("piece"), leads.alias("leads")).checkpoint()
 
-    def outer_states(piece: pd.DataFrame) -> pd.DataFrame:
+    def outer_states(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The piece's last vehicle with its state in the piece, and the first one."""
-        ends = sorted({piece[key].min(), piece[key].max()})
-        _, _, times, states = next(_by_vehicle(piece[piece[key] == ends[-1]], layout))
-        return pd.DataFrame({"piece": piece["piece"].iloc[0], key: ends, "state": [None, states.row(len(times) - 1).pack()][-len(ends) :]})
+        piece = _whole(batches, layout)
+        if piece is not None:
+            ends = sorted({piece[key].iloc[0], piece[key].iloc[-1]})
+            times, states = _states(piece[piece[key] == ends[-1]], layout)
+            yield pd.DataFrame({"piece": piece["piece"].iloc[0], key: ends, "state": [None, states.row(len(times) - 1).pack()][-len(ends) :]})
 
     def earlier_states(ends: pd.DataFrame) -> pd.DataFrame:
         """For each piece that takes up the vehicle, the state of all its rows before."""
         ends, state, out = ends.sort_values("piece"), None, []
         for piece, data in zip(ends["piece"], ends["state"], strict=True):
             if state is not None:
-                out.append((piece, ends[key].iloc[0], state.pack()))
+                out.append((piece, state.pack()))
             if data is not None:
                 state = State.unpack(data) if state is None else merge(state, State.unpack(data))
-        return pd.DataFrame(out, columns=["piece", key, "state"])
-
-    def replay(piece: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
-        out, earlier = [pd.DataFrame(columns=["split", key, time, *features])], dict(zip(before[key], before["state"], strict=True))
-        for vehicle, split, times, states in _by_vehicle(piece, layout):
-            if vehicle in earlier:
-                states = merge(State.unpack(earlier[vehicle]), states)
-            found = measures(states, times, layout)
-            out.append(pd.DataFrame({"split": split, key: vehicle, time: times} | {f: found[f] for f in features}))
-        return pd.concat(out[1:] or out)
-
-    kind = rows.schema[key].dataType.simpleString()
-    states = f"piece int, {key} {kind}, state binary"
-    ends = pieces.groupBy("piece").applyInPandas(outer_states, states)
-    before = ends.groupBy(key).applyInPandas(earlier_states, states)
-    schema = f"split string, {key} {kind}, {time} double, " + ", ".join(f"`{f}` double" for f in features)
-    return pieces.groupBy("piece").cogroup(before.groupBy("piece")).applyInPandas(replay, schema)
+        return pd.DataFrame(out, columns=["later", "state"])
+
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        piece = _whole(batches, layout)
+        if piece is None:
+            return
+        vehicles, earlier = piece[key].to_numpy(), piece["state"].dropna()
+        starts = np.flatnonzero(np.append(True, vehicles[1:] != vehicles[:-1]))
+        found = [_states(piece.iloc[start:end], layout) for start, end in zip(starts, np.append(starts[1:], len(piece)), strict=True)]
+        if len(earlier):
+            found[0] = found[0][0], merge(State.unpack(earlier.iloc[0]), found[0][1])
+        times = np.concatenate([at for at, _ in found])
+        values = measures(State(*(np.concatenate([getattr(state, f.name) for _, state in found]) for f in fields(State))), times, layout)
+        own = piece[[*same, key]].iloc[np.repeat(starts, [len(at) for at, _ in found])].reset_index(drop=True)
+        yield pd.concat([own, pd.DataFrame({time: times} | {f: values[f] for f in features})], axis=1)
+
+    kinds = {c: rows.schema[c].dataType.simpleString() for c in [*same, key]}
+    ends = pieces.mapInPandas(outer_states, f"piece int, {key} {kinds[key]}, state binary")
+    before = ends.groupBy(key).applyInPandas(earlier_states, "later int, state binary")
+    # one state for a piece of many readouts, so the states are sent to the pieces, which stay where they are
+    led = pieces.join(F.broadcast(before), F.col("leads") & (F.col("piece") == F.col("later")), "left")
+    return led.mapInPandas(replay, ", ".join(f"`{c}` {kind}" for c, kind in kinds.items()) + f", {time} double, " + ", ".join(f"`{f}` double" for f in features)) \
+        .select("split", key, time, *keep, *[F.col(f"`{f}`") for f in features])

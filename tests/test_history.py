@@ -11,7 +11,7 @@ from failcast.operators.history import feature_history
 from failcast.operators.model import BoostingSettings, fit_classifier
 from failcast.plans.feature_tables import stored_features
 from failcast.plans.modeling import score_vehicle_history
-from failcast.schema import numeric_feature_names
+from failcast.schema import SensorLayout, numeric_feature_names
 from failcast.sources.tables import load
 
 
@@ -36,6 +36,14 @@ def test_every_upload_has_the_features_of_the_readouts_so_far(tables, monkeypatc
             np.testing.assert_allclose(got[name].to_numpy(float), expected[name].to_numpy(float), rtol=1e-6, atol=1e-6, err_msg=name)
 
 
+def test_what_is_known_of_a_vehicle_is_kept_with_its_history(spark, monkeypatch):
+    monkeypatch.setattr("failcast.operators.history.PIECE", 10)
+    readouts = spark.range(40).select(F.lit("train").alias("split"), (F.col("id") % 3).alias("vehicle_id"), F.col("id").cast("double").alias("time_step"),
+                                      F.col("id").cast("double").alias("s171_0"), F.array(F.col("id") % 3, F.lit(None)).alias("marks"))
+    rows = feature_history(readouts, ["s171_0_first"], SensorLayout(["s171_0"], {}), keep=("marks",)).collect()
+    assert len(rows) == 40 and all(r["marks"] == [r["vehicle_id"], None] and r["s171_0_first"] == r["vehicle_id"] for r in rows)
+
+
 def test_last_score_is_that_of_the_feature_table(tables):
     table, contract = stored_features(tables)
     features = contract.features
