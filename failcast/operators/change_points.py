@@ -19,6 +19,9 @@ SIDE = 3
 #: Readings this close to one line, as a share of their range, lie on it; shares of residuals this close are ties.
 ON_LINE, DIGITS = 1e-9, 10
 
+#: Readings that one task sorts and sums.
+PIECE = 1_000_000
+
 SUMS = ["times", "n", "t", "d", "tt", "td", "dd"]
 
 
@@ -53,10 +56,12 @@ def counter_change_points(readouts: DataFrame, layout: SensorLayout | None = Non
     d = F.col("value") - line["mean"] - line["slope"] * t
     near = long.filter(d.isNotNull()).select(key, "counter", layout.time, t.alias("t"), d.alias("d"), line["slope"].alias("slope"), line["range"].alias("range"))
     t, d = F.col("t"), F.col("d")
-    by_time = near.groupBy(key, "counter", layout.time).agg(
+    pieces = max(readouts.count() * len(layout.counters) // PIECE + 1, int(readouts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # nearly every reading has a time of its own, so sums before the shuffle would save nothing and hold them all in memory
+    by_time = near.repartition(pieces, key, "counter", layout.time).groupBy(key, "counter", layout.time).agg(
         F.lit(1).alias("times"), F.count(F.lit(1)).alias("n"), F.sum(t).alias("t"), F.sum(d).alias("d"), F.sum(t * t).alias("tt"), F.sum(t * d).alias("td"),
         F.sum(d * d).alias("dd"), F.first("slope").alias("slope"), F.first("range").alias("range"))
-    upto = running_sums(by_time, [key, "counter"], layout.time, SUMS)
+    upto = running_sums(by_time, [key, "counter"], layout.time, SUMS, pieces)
     before = {s: F.col(f"{s}_upto") - F.col(s) for s in SUMS}
     after = {s: F.col(f"{s}_all") - before[s] for s in SUMS}
     possible = upto.filter((before["times"] >= SIDE) & (after["times"] >= SIDE) & (F.col("dd_all") > F.col("n_all") * (ON_LINE * F.col("range")) ** 2))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from failcast.operators.change_points import counter_change_points
+from failcast.operators.ranking import running_sums
 from failcast.operators.sensor_health import sensor_health
 from failcast.schema import COUNTERS, SensorLayout
 from failcast.sources.tables import clean_readouts, load
@@ -104,3 +105,14 @@ def test_break_of_a_bent_line(spark):
     got = {r["vehicle_id"]: tuple(r)[2:] for r in counter_change_points(df, LAYOUT).orderBy(F.rand(1)).collect()}
     assert got[1][0] == 5.0 and np.allclose(got[1][1:], (1, 3, 0), atol=1e-9)
     assert got[2] == got[3] == got[4] == (None,) * 4
+
+
+def test_breaks_do_not_depend_on_the_number_of_pieces(spark, monkeypatch):
+    df = spark.range(400).select((F.col("id") % 3).alias("vehicle_id"), F.col("id").cast("double").alias("time_step"),
+                                 F.abs(F.col("id") - 150).cast("double").alias(LAYOUT.counters[0]))
+    whole = sorted(counter_change_points(df, LAYOUT).select("vehicle_id", "break_time").collect())
+    asked = []
+    monkeypatch.setattr("failcast.operators.change_points.PIECE", 20)
+    monkeypatch.setattr("failcast.operators.change_points.running_sums", lambda *a: asked.append(a[-1]) or running_sums(*a))
+    assert sorted(counter_change_points(df, LAYOUT).select("vehicle_id", "break_time").collect()) == whole
+    assert asked[0] >= 400 // 20
